@@ -91,3 +91,9 @@ SELECT g.steering_site_name, g.country_iso_code, g.country_dateint, g.n_titles,
        CAST(COALESCE(rep.n, 0) AS BIGINT) AS n_rank_repeats
 FROM g LEFT JOIN inv USING (steering_site_name, country_iso_code, country_dateint)
 LEFT JOIN rep USING (steering_site_name, country_iso_code, country_dateint)"""
+
+STREAMING_SITE_TOTALS_SQL = """
+SELECT steering_site_name, country_iso_code, country_dateint,
+       CAST(SUM(playtime_minutes_steered) AS BIGINT) AS total_minutes, COUNT(*) AS n_rows
+FROM site_title_playtime WHERE steering_site_name IS NOT NULL
+GROUP BY steering_site_name, country_iso_code, country_dateint"""
