@@ -97,3 +97,9 @@ SELECT steering_site_name, country_iso_code, country_dateint,
        CAST(SUM(playtime_minutes_steered) AS BIGINT) AS total_minutes, COUNT(*) AS n_rows
 FROM site_title_playtime WHERE steering_site_name IS NOT NULL
 GROUP BY steering_site_name, country_iso_code, country_dateint"""
+
+SHARE_SNAPSHOT_INGEST_SQL = """
+SELECT * FROM site_title_playtime
+WHERE steering_site_name IS NOT NULL AND trim(steering_site_name) <> ''
+  AND playtime_minutes_steered >= 0 AND rank_by_playtime_minutes_steered >= 1
+  AND regexp_full_match(country_iso_code, '[A-Z]{2}') AND country_dateint IS NOT NULL"""
