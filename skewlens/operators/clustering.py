@@ -51,10 +51,20 @@ def initial_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFram
                                       F.col("_x").alias("_c"))))
 
 
-def assign(points: DataFrame, centres: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Attach the nearest centre's cluster and the squared distance to it."""
+BROADCAST_CENTRE_ROWS = 200_000
+
+
+def assign(points: DataFrame, centres: DataFrame, group: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Attach the nearest centre's cluster and the squared distance to it.
+
+    With ``broadcast`` the centres (one small array per group) are shipped to
+    every task, so the points are never shuffled; callers set it only after
+    checking that groups × k is below :data:`BROADCAST_CENTRE_ROWS`.
+    """
     group = list(group)
     packed = centres.groupBy(*group).agg(F.collect_list(F.struct("cluster", "_c")).alias("_cs"))
+    if broadcast:
+        packed = F.broadcast(packed)
     best = F.array_min(F.transform("_cs", lambda c: F.struct(_sq_distance(c["_c"], F.col("_x")).alias("d"),
                                                             c["cluster"].alias("cluster"))))
     return (points.join(packed, group).withColumn("_best", best)
@@ -90,29 +100,33 @@ def grouped_kmeans(points: DataFrame, group: Sequence[str], features: Sequence[s
         coords = [F.round(c, round_to) for c in coords]
     pts = checkpointed(points.withColumn("_x", F.array(*coords)))
     centres = checkpointed(initial_centres(pts, group, k))
+    small = centres.count() <= BROADCAST_CENTRE_ROWS
     if fixed:
         for _ in range(steps):
-            assigned = assign(pts, centres, group)
+            assigned = assign(pts, centres, group, small)
             new = _means(assigned, group, dims, round_to)
             centres = checkpointed(centres.join(new, [*group, "cluster"], "left")
                                    .select(*group, "cluster", F.coalesce("_new", "_c").alias("_c")))
-        final = assign(pts, centres, group) if steps == 0 else assigned
+        final = assign(pts, centres, group, small) if steps == 0 else assigned
         return final.drop("_x", "_d")
 
-    n_distinct = pts.select(*group, "_x").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
+    n_distinct = checkpointed(pts.select(*group, "_x").distinct().groupBy(*group)
+                              .agg(F.count(F.lit(1)).alias("_m")))
     for _ in range(max_iter):
-        assigned = checkpointed(assign(pts, centres, group))
+        assigned = assign(pts, centres, group, small).persist()
         new = _means(assigned, group, dims, None)
         moved = centres.join(new, [*group, "cluster"], "left").select(
             *group, "cluster", F.coalesce("_new", "_c").alias("_c"), F.col("_new").isNull().alias("_empty"))
         moved = _reseed_empty(moved, assigned, group, n_distinct)
+        moved = (moved.join(centres.withColumnRenamed("_c", "_old"), [*group, "cluster"])
+                 .withColumn("_moved", F.col("_c") != F.col("_old")).drop("_old"))
         moved = checkpointed(moved)
-        changed = (moved.join(centres.withColumnRenamed("_c", "_old"), [*group, "cluster"])
-                   .where(F.col("_c") != F.col("_old")).limit(1).count())
+        assigned.unpersist()
+        changed = moved.where("_moved").limit(1).count()
         centres = moved.select(*group, "cluster", "_c")
         if changed == 0:
             break
-    final = assign(pts, centres, group)
+    final = assign(pts, centres, group, small)
     order = Window.partitionBy(*group).orderBy("_c")
     numbering = centres.select(*group, "cluster", (F.row_number().over(order) - 1).cast("int").alias("_n"))
     return (final.join(numbering, [*group, "cluster"])
