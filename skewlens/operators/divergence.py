@@ -76,7 +76,7 @@ def _finish(grid: DataFrame, common: DataFrame, pair_keys: Sequence[str], alpha:
         out["kl_strict"] = (F.when(any_null, F.lit(None).cast("double"))
                             .when(n_common < F.col("n_pos_p"), F.lit(math.inf))
                             .otherwise(F.coalesce(F.col("kl_common"), F.lit(0.0))))
-    return df.select(*pair_keys, *[v.alias(k) for k, v in out.items()])
+    return df.select(*pair_keys, *[out[m].alias(m) for m in measures])
 
 
 def pair_divergence(shares: DataFrame, keys: Sequence[str], entity: str, item: str, share: str = "share",
