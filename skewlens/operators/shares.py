@@ -113,9 +113,23 @@ def share_table(site: DataFrame, region: DataFrame, rank_limit: int = DEFAULT_RA
 
 
 def title_shares(shares: DataFrame) -> DataFrame:
-    """Per (country, day, site, title): the sum of its distinct share rows, NULL if any is NULL."""
-    return (shares.groupBy(COUNTRY, DAY, SITE, TITLE)
-            .agg(sum_or_null(SHARE).alias("share")))
+    """Per (country, day, site, title): the sum of its distinct share rows, NULL if any is NULL.
+
+    Identical rows are collapsed inside the aggregate (a set of (share, rank)
+    per title, normally one element), so share rows that still carry repeats
+    need no separate ``distinct`` shuffle.
+    """
+    agg = shares.groupBy(COUNTRY, DAY, SITE, TITLE).agg(
+        F.collect_set(F.struct(F.col(SHARE).alias("s"), F.col(RANK).alias("r"))).alias("_rows"))
+    total = F.aggregate("_rows", F.lit(0.0), lambda acc, x: acc + x["s"])
+    return agg.select(COUNTRY, DAY, SITE, TITLE, total.alias("share"))
+
+
+def snapshot_title_shares(site: DataFrame, region: DataFrame, rank_limit: int = DEFAULT_RANK_LIMIT,
+                          label: str = BENCHMARK) -> DataFrame:
+    """Per-title summed shares of every site and the benchmark, straight from the share rows."""
+    return title_shares(_site_share_rows(site, region, rank_limit)
+                        .unionByName(_benchmark_share_rows(region, rank_limit, label)))
 
 
 def site_share_vector(shares: DataFrame, site_name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def share_table_of(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LI
 
 def snapshot_title_shares(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
     """(country, day, site, title, share) with distinct share rows summed per title."""
-    return sh.title_shares(share_table_of(spark, base_dir, rank_limit))
+    return sh.snapshot_title_shares(_site(spark, base_dir), _region(spark, base_dir), rank_limit)
 
 
 def divergence_pairs(title_shares: DataFrame, measures=("skew", "kl"), anchors: DataFrame | None = None,

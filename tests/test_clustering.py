@@ -63,7 +63,7 @@ def test_benchmark_clusters_satisfy_laws(spark, data_root):
 
 
 def test_pair_clusters_satisfy_laws(spark, data_root):
-    out = cq.pair_clusters(spark, f"{data_root}/sf0.001").collect()
+    out = cq.clustered_pair_points(spark, f"{data_root}/sf0.001").collect()
     _check_fixed_point([dict(r.asDict(), g=(r.country_iso_code, r.country_dateint)) for r in out],
                        ["p_index", "q_index", "skew"], 10)
 
