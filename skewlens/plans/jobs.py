@@ -21,7 +21,7 @@ from skewlens.operators import features as fe
 from skewlens.operators import ranking as rk
 from skewlens.operators import shares as sh
 from skewlens.plans import prediction as pr
-from skewlens.session import fresh_path, output_path
+from skewlens.session import checkpointed, fresh_path, output_path
 from skewlens.sources.sinks import write_result
 from skewlens.sources.tables import (REGION_PLAYTIME, SITE_PLAYTIME, TITLE_FEATURES, TITLE_FEATURES_SCHEMA,
                                      read_table, table_path)
@@ -46,7 +46,7 @@ def site_similarity_job(spark: SparkSession, base_dir: str, out: str | None = No
     write_result(sh.share_table(site, region, rank_limit), f"{out}/shares", KEYS)
     shares = spark.read.parquet(f"{out}/shares")
 
-    title_shares = sh.title_shares(shares)
+    title_shares = checkpointed(sh.title_shares(shares))
     pairs = dv.pair_divergence(title_shares, KEYS, sh.SITE, sh.TITLE, "share", alpha, ("kl", "skew"))
     write_result(pairs.select(*KEYS, "site_p", "site_q", "kl", "skew"), f"{out}/pairs", KEYS)
     pairs = spark.read.parquet(f"{out}/pairs").select(*KEYS, "site_p", "site_q", "kl", "skew")
@@ -59,7 +59,7 @@ def site_similarity_job(spark: SparkSession, base_dir: str, out: str | None = No
     site_clusters = cl.grouped_kmeans(site_points, KEYS, ["skew"], 5, mode="converge")
     write_result(site_clusters.select(*KEYS, "site_q", "skew", "cluster"), f"{out}/site_clusters", KEYS)
 
-    index = rk.index_entities(shares, KEYS, sh.SITE)
+    index = rk.index_entities(title_shares, KEYS, sh.SITE)
     points = rk.pair_points(pairs, index, KEYS, sh.SITE, "skew").where(F.col("skew").isNotNull())
     pair_clusters = cl.grouped_kmeans(points, KEYS, ["p_index", "q_index", "skew"], 10, mode="converge")
     write_result(pair_clusters.select(*KEYS, "site_p", "site_q", "p_index", "q_index", "skew", "cluster"),

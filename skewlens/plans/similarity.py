@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skewlens.operators import divergence as dv
 from skewlens.operators import ranking as rk
 from skewlens.operators import shares as sh
+from skewlens.session import checkpointed
 from skewlens.sources.tables import (REGION_PLAYTIME, SITE_PLAYTIME, STEERING_SITES, read_table)
 
 KEYS = list(sh.SNAPSHOT)
@@ -34,8 +35,13 @@ def share_table_of(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LI
 
 
 def snapshot_title_shares(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
-    """(country, day, site, title, share) with distinct share rows summed per title."""
-    return sh.snapshot_title_shares(_site(spark, base_dir), _region(spark, base_dir), rank_limit)
+    """(country, day, site, title, share) with distinct share rows summed per title.
+
+    Materialised once in the checkpoint folder: the divergence plans read it
+    on several branches (per-site totals, both sides of the title join, the
+    site index), and a checkpoint guarantees the inputs are scanned once.
+    """
+    return checkpointed(sh.snapshot_title_shares(_site(spark, base_dir), _region(spark, base_dir), rank_limit))
 
 
 def divergence_pairs(title_shares: DataFrame, measures=("skew", "kl"), anchors: DataFrame | None = None,
@@ -115,7 +121,7 @@ def title_coverage_by_site(spark: SparkSession, base_dir: str, rank_limit: int =
 
 def site_pair_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ordered pair of sites of each snapshot's share table, diagonal included."""
-    return dv.pair_grid(share_table_of(spark, base_dir), KEYS, sh.SITE)
+    return dv.pair_grid(snapshot_title_shares(spark, base_dir), KEYS, sh.SITE)
 
 
 def aligned_pair_shares(spark: SparkSession, base_dir: str, country: str = "MX", dateint: int = 20260914,
@@ -153,28 +159,28 @@ def pairwise_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site ids per snapshot, 1 for the greatest name in code-point order."""
-    return snapshot_site_index(share_table_of(spark, base_dir))
+    return snapshot_site_index(snapshot_title_shares(spark, base_dir))
 
 
 def skew_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skew as one row per first site with values in second-site index order."""
-    shares = share_table_of(spark, base_dir)
-    pairs = divergence_pairs(sh.title_shares(shares), measures=("skew",))
+    shares = snapshot_title_shares(spark, base_dir)
+    pairs = divergence_pairs(shares, measures=("skew",))
     return rk.divergence_matrix(pairs, snapshot_site_index(shares), KEYS, sh.SITE, "skew")
 
 
 def kl_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Floor-rule KL as one row per first site with values in second-site index order."""
-    shares = share_table_of(spark, base_dir)
-    pairs = divergence_pairs(sh.title_shares(shares), measures=("kl",))
+    shares = snapshot_title_shares(spark, base_dir)
+    pairs = divergence_pairs(shares, measures=("kl",))
     return rk.divergence_matrix(pairs, snapshot_site_index(shares), KEYS, sh.SITE, "kl")
 
 
 def pair_coverage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sites missing from either side of an upper-triangle pair table (p index < q index)."""
-    shares = share_table_of(spark, base_dir)
+    shares = snapshot_title_shares(spark, base_dir)
     index = snapshot_site_index(shares)
-    pairs = divergence_pairs(sh.title_shares(shares), measures=("kl", "skew"))
+    pairs = divergence_pairs(shares, measures=("kl", "skew"))
     points = rk.pair_points(pairs, index, KEYS, sh.SITE, "skew")
     triangle = points.where(F.col("p_index") < F.col("q_index"))
     return rk.pair_coverage(triangle, index, KEYS, sh.SITE)
@@ -182,8 +188,8 @@ def pair_coverage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ordered pair as (p index, q index, skew), the input of pair clustering."""
-    shares = share_table_of(spark, base_dir)
-    pairs = divergence_pairs(sh.title_shares(shares), measures=("skew",))
+    shares = snapshot_title_shares(spark, base_dir)
+    pairs = divergence_pairs(shares, measures=("skew",))
     return rk.pair_points(pairs, snapshot_site_index(shares), KEYS, sh.SITE, "skew")
 
 
@@ -289,7 +295,7 @@ def _previous_day_pairs(entities: DataFrame, keys, day: str = sh.DAY) -> DataFra
 
 def benchmark_day_over_day_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each region's title shares moved from its previous day."""
-    shares = sh.title_shares(sh.benchmark_playtime_shares(_region(spark, base_dir)))
+    shares = checkpointed(sh.title_shares(sh.benchmark_playtime_shares(_region(spark, base_dir))))
     pairs = _previous_day_pairs(shares, [sh.COUNTRY])
     out = dv.listed_pair_divergence(shares, pairs, [sh.COUNTRY], sh.DAY, sh.TITLE, "share", ALPHA)
     return out.select(sh.COUNTRY, F.col("entity_q").alias(sh.DAY), F.col("entity_p").alias("prev_dateint"), "skew")
@@ -307,6 +313,6 @@ def site_day_over_day_skew(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def region_pair_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skew between every ordered pair of regions' title shares on each day."""
-    shares = sh.title_shares(sh.benchmark_playtime_shares(_region(spark, base_dir)))
+    shares = checkpointed(sh.title_shares(sh.benchmark_playtime_shares(_region(spark, base_dir))))
     return dv.pair_divergence(shares, [sh.DAY], sh.COUNTRY, sh.TITLE, "share", ALPHA, measures=("skew",),
                               p_name="region_p", q_name="region_q")
