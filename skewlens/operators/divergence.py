@@ -32,6 +32,19 @@ from pyspark.sql import functions as F
 from skewlens.functions.scalar import skew_bound
 
 MEASURES = ("skew", "kl", "kl_strict")
+BROADCAST_ENTITY_ROWS = 1_000_000
+HOT_ITEM_ENTITIES = 2_000
+HOT_ITEM_BLOCKS = 16
+
+
+def _grid_side(stats_side: DataFrame, n_rows: int) -> DataFrame:
+    """The second side of a pair grid, broadcast when its row count is under the limit.
+
+    A broadcast grid join is produced by the first side's partitions in
+    parallel, so a snapshot with many entities does not put its whole n² grid
+    on the one task that a join keyed by snapshot would give it.
+    """
+    return F.broadcast(stats_side) if n_rows <= BROADCAST_ENTITY_ROWS else stats_side
 
 
 def entity_stats(shares: DataFrame, keys: Sequence[str], entity: str, share: str) -> DataFrame:
@@ -43,10 +56,41 @@ def entity_stats(shares: DataFrame, keys: Sequence[str], entity: str, share: str
         F.bool_or(s.isNull()).alias("has_null"))
 
 
+def salt_hot_items(p: DataFrame, q: DataFrame, join_keys: Sequence[str], p_entity: str,
+                   hot_entities: int | None = None, blocks: int | None = None):
+    """Split the join of items held by very many entities over several tasks.
+
+    An item held by n entities joins n × n rows under one key.  For items
+    held by more than ``hot_entities`` entities of their group, the first
+    side is spread over ``blocks`` blocks by a hash of its entity and the
+    second side is copied into every block.  When no item is that hot (the
+    usual case, found by one aggregate) nothing changes; otherwise the hot
+    keys, counted first, are broadcast when few enough.  Returns both sides
+    and the extra join keys.
+    """
+    hot_entities = HOT_ITEM_ENTITIES if hot_entities is None else hot_entities
+    blocks = HOT_ITEM_BLOCKS if blocks is None else blocks
+    join_keys = list(join_keys)
+    hot = (q.groupBy(*join_keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(hot_entities)).select(*join_keys, F.lit(True).alias("_hot")))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return p, q, []
+    if n_hot <= BROADCAST_ENTITY_ROWS:
+        hot = F.broadcast(hot)
+    p = p.join(hot, join_keys, "left").withColumn(
+        "_block", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(p_entity)), F.lit(blocks))).otherwise(F.lit(0)))
+    q = q.join(hot, join_keys, "left").withColumn(
+        "_block", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(blocks - 1)))
+                            .otherwise(F.array(F.lit(0)))))
+    return p.drop("_hot"), q.drop("_hot"), ["_block"]
+
+
 def _common_terms(p: DataFrame, q: DataFrame, join_keys: Sequence[str], pair_keys: Sequence[str],
                   alpha: float) -> DataFrame:
     pc, qc = F.col("_p"), F.col("_q")
-    return (p.join(q, list(join_keys))
+    p, q, extra = salt_hot_items(p, q, join_keys, pair_keys[-2])
+    return (p.join(q, [*join_keys, *extra])
             .groupBy(*pair_keys)
             .agg(F.count(F.lit(1)).alias("n_common"),
                  F.sum(qc).alias("sum_q"),
@@ -110,7 +154,7 @@ def pair_divergence(shares: DataFrame, keys: Sequence[str], entity: str, item: s
 
     pair_keys = [*keys, p_name, q_name]
     common = _common_terms(p, q, [*keys, item], pair_keys, alpha)
-    grid = p_stats.join(q_stats, keys)
+    grid = p_stats.join(_grid_side(q_stats, stats.count()), keys)
     return _finish(grid, common, pair_keys, alpha, measures)
 
 
@@ -145,8 +189,8 @@ def pair_grid(entities: DataFrame, keys: Sequence[str], entity: str,
               p_name: str = "site_p", q_name: str = "site_q") -> DataFrame:
     """Every ordered pair of distinct entities within each group, diagonal included (n² rows per group)."""
     e = entities.select(*keys, entity).distinct()
-    return (e.select(*keys, F.col(entity).alias(p_name))
-            .join(e.select(*keys, F.col(entity).alias(q_name)), list(keys)))
+    q = _grid_side(e.select(*keys, F.col(entity).alias(q_name)), e.count())
+    return e.select(*keys, F.col(entity).alias(p_name)).join(q, list(keys))
 
 
 def aligned_pair_shares(shares: DataFrame, item: str, entity: str, share: str, p_entity: str,
