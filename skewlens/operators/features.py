@@ -182,8 +182,13 @@ class OneHotModel:
 
 def fit_one_hot(df: DataFrame, column: str) -> OneHotModel:
     """Classes are the distinct non-NULL values as stored, in code-point order."""
-    values = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
-    return OneHotModel(column, sorted(values))
+    return fit_one_hots(df, [column])[0]
+
+
+def fit_one_hots(df: DataFrame, columns: Sequence[str]) -> list[OneHotModel]:
+    """Vocabularies of several columns in one aggregate job (sets are merged map-side)."""
+    row = df.agg(*[F.collect_set(F.col(c)).alias(c) for c in columns]).first()
+    return [OneHotModel(c, sorted(row[c])) for c in columns]
 
 
 # --- embeddings ---------------------------------------------------------------------------------------
@@ -248,7 +253,7 @@ class FeatureEncoder:
 def fit_encoder(loaded: DataFrame, fit_rows: DataFrame | None = None) -> FeatureEncoder:
     """Fit vocabularies and ranges on ``fit_rows`` (default: all of ``loaded``)."""
     fit_rows = loaded if fit_rows is None else fit_rows
-    encoder = FeatureEncoder([fit_one_hot(fit_rows, c) for c, _ in ONE_HOT_COLUMNS])
+    encoder = FeatureEncoder(fit_one_hots(fit_rows, [c for c, _ in ONE_HOT_COLUMNS]))
     vectors = encoder.assemble(fit_rows).where(F.col("features").isNotNull())
     d = encoder.width
     # one exploded pass: the vector is built once per row, then min and max per position are

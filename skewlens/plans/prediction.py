@@ -65,7 +65,7 @@ def log_playtime_target(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_hot_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre, language and site-country indicators, vocabularies fitted on all rows."""
     rows = fe.distinct_rows(loaded_features(spark, base_dir))
-    encoder = fe.FeatureEncoder([fe.fit_one_hot(rows, c) for c, _ in fe.ONE_HOT_COLUMNS])
+    encoder = fe.FeatureEncoder(fe.fit_one_hots(rows, [c for c, _ in fe.ONE_HOT_COLUMNS]))
     return fe.one_hot_blocks(rows, encoder)
 
 
@@ -81,7 +81,7 @@ def id_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct row's model input vector in the project's order."""
     rows = fe.distinct_rows(loaded_features(spark, base_dir))
-    encoder = fe.FeatureEncoder([fe.fit_one_hot(rows, c) for c, _ in fe.ONE_HOT_COLUMNS])
+    encoder = fe.FeatureEncoder(fe.fit_one_hots(rows, [c for c, _ in fe.ONE_HOT_COLUMNS]))
     return encoder.assemble(rows).select(*KEY, "features")
 
 
@@ -110,7 +110,7 @@ def median_of(df: DataFrame, col: str) -> float | None:
     if n == 0:
         return None
     k1, k2 = (n - 1) // 2, n // 2
-    accuracy = 10_000
+    accuracy = 100_000
     slack = max(2 * n // accuracy, 1)
     while True:
         qlo = max(0.0, (k1 - slack) / n)
