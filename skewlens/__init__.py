@@ -10,3 +10,12 @@ machine.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside tasks (Arrow batch maps, grouped pandas steps) are
+# shipped with the task by value, so executors need no installed copy of the
+# package; shipping it with --py-files works as well.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
