@@ -35,20 +35,31 @@ def _sq_distance(a: Column, b: Column) -> Column:
 
 
 def initial_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """k evenly ranked distinct points per group: rank floor(j (m-1) / (k-1)) for j = 0..k-1."""
+    """k evenly ranked distinct points per group: rank floor(j (m-1) / (k-1)) for j = 0..k-1.
+
+    The ranks are found without gathering a group into one task: a range
+    partition on (group, point) splits even a hot group over many tasks, each
+    task numbers its sorted rows, and per-(group, task) counts, a table of at
+    most groups + tasks rows, give each piece its offset within the group.
+    """
     group = list(group)
     distinct = points.select(*group, "_x").distinct()
-    w = Window.partitionBy(*group).orderBy("_x")
-    ranked = distinct.select(*group, "_x", (F.row_number().over(w) - 1).alias("_r"),
-                             F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_m"))
-    j = F.sequence(F.lit(0), F.lit(k - 1))
-    starts = ranked.where(F.col("_m") > k).select(
-        *group, "_x", "_r", F.explode(j).alias("cluster"), "_m")
-    starts = starts.where(F.col("_r") == F.floor(F.col("cluster") * (F.col("_m") - 1) / F.lit(k - 1)))
-    small = ranked.where(F.col("_m") <= k).select(*group, "_x", F.col("_r").alias("cluster"))
-    return (starts.select(*group, F.col("cluster").cast("int").alias("cluster"), F.col("_x").alias("_c"))
-            .unionByName(small.select(*group, F.col("cluster").cast("int").alias("cluster"),
-                                      F.col("_x").alias("_c"))))
+    parted = checkpointed(distinct.repartitionByRange(*group, "_x").sortWithinPartitions(*group, "_x")
+                          .select(*group, "_x", F.spark_partition_id().alias("_p"),
+                                  F.monotonically_increasing_id().alias("_i")))
+    before = Window.partitionBy(*group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (parted.groupBy(*group, "_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_i0"))
+              .select(*group, "_p", "_i0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                      F.sum("_n").over(Window.partitionBy(*group)).alias("_m")))
+    ranked = parted.join(pieces, [*group, "_p"]).select(
+        *group, "_x", (F.col("_i") - F.col("_i0") + F.col("_off")).alias("_r"), "_m")
+    # With m > k the k start ranks are distinct, so rank r starts cluster
+    # j = ceil(r (k-1) / (m-1)) exactly when floor(j (m-1) / (k-1)) == r.
+    j = F.expr(f"(_r * {k - 1} + _m - 2) div (_m - 1)")
+    cluster = F.when(F.col("_m") <= k, F.col("_r")).otherwise(j)
+    starts = ranked.withColumn("cluster", cluster).where(
+        (F.col("_m") <= k) | (F.expr(f"(cluster * (_m - 1)) div {k - 1}") == F.col("_r")))
+    return starts.select(*group, F.col("cluster").cast("int").alias("cluster"), F.col("_x").alias("_c"))
 
 
 BROADCAST_CENTRE_ROWS = 200_000

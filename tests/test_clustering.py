@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skewlens.operators import clustering as cl
 from skewlens.plans import clusters as cq
@@ -77,3 +78,27 @@ def test_centroid_pairs_round_half_up(spark, data_root):
         c = cents[(r.country_iso_code, r.country_dateint, r.cluster)]
         assert index[(r.country_iso_code, r.country_dateint, int(c.centre_p + 0.5))] == r.site_p
         assert index[(r.country_iso_code, r.country_dateint, int(c.centre_q + 0.5))] == r.site_q
+
+
+def test_initial_centres_are_evenly_ranked_distinct_points(spark):
+    # a hot group spread over many range partitions, small groups of at most k
+    # distinct points, and repeated points that must count once
+    rows = [("hot", float(i % 997), float((i * 7) % 13)) for i in range(5000)]
+    rows += [("small", 1.0, 2.0), ("small", 1.0, 2.0), ("small", 0.5, 9.0)]
+    rows += [("edge", float(i), 0.0) for i in range(6)]
+    df = spark.createDataFrame(rows, "g string, a double, b double").repartition(7)
+    pts = df.select("g", F.array("a", "b").alias("_x"))
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r.g, r.cluster): tuple(r._c) for r in cl.initial_centres(pts, ["g"], 5).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {}
+    for g in ("hot", "small", "edge"):
+        distinct = sorted({(a, b) for gg, a, b in rows if gg == g})
+        m = len(distinct)
+        if m <= 5:
+            want.update({(g, j): p for j, p in enumerate(distinct)})
+        else:
+            want.update({(g, j): distinct[j * (m - 1) // 4] for j in range(5)})
+    assert got == want
