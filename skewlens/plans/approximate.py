@@ -46,6 +46,24 @@ def approx_pairwise_skew(spark: SparkSession, base_dir: str, rate: float = 0.25)
                                 "share", rate=rate)
 
 
+def sampled_skew_error(spark: SparkSession, base_dir: str, rate: float = 0.25) -> DataFrame:
+    """Per snapshot, how far the sampled pair skew lies from the exact one, to choose a sample rate.
+
+    Both estimates read the same materialised title shares.  ``n_pairs``
+    counts the ordered pairs either side reports, ``n_compared`` those with a
+    value on both sides; the errors are absolute differences over the latter.
+    """
+    shares = sim.snapshot_title_shares(spark, base_dir)
+    pair = [*sim.KEYS, "site_p", "site_q"]
+    exact = sim.divergence_pairs(shares, measures=("skew",)).select(*pair, F.col("skew").alias("_exact"))
+    approx = sk.sampled_pair_skew(shares, sim.KEYS, sh.SITE, sh.TITLE, "share", rate=rate).select(
+        *pair, F.col("skew").alias("_approx"))
+    err = F.abs(F.col("_approx") - F.col("_exact"))
+    return (exact.join(approx, pair, "full_outer").groupBy(*sim.KEYS)
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.count(err).alias("n_compared"),
+                 F.avg(err).alias("mean_abs_error"), F.max(err).alias("max_abs_error")))
+
+
 def approx_similar_site_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site pairs with similar title sets per snapshot, found by MinHash banding."""
     return sk.minhash_candidates(_site_rows(spark, base_dir), sim.KEYS, sh.SITE, sh.TITLE)
