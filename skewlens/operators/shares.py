@@ -132,6 +132,21 @@ def snapshot_title_shares(site: DataFrame, region: DataFrame, rank_limit: int =
                         .unionByName(_benchmark_share_rows(region, rank_limit, label)))
 
 
+def pooled_title_shares(rows: DataFrame, members: DataFrame, member: str, pool: str) -> DataFrame:
+    """Per (country, day, pool, title): the pool's share of its members' pooled minutes.
+
+    ``rows`` are site rows on kept titles; ``members`` maps ``member`` (a
+    site) to ``pool`` (e.g. its network provider).  Members without a pool are
+    left out.  Minutes are summed per pool and title before the share is
+    taken, so a pool with one member gets exactly that member's shares.
+    """
+    mapped = rows.join(members.where(F.col(pool).isNotNull()).select(member, pool), member)
+    per_title = mapped.groupBy(COUNTRY, DAY, pool, TITLE).agg(F.sum(MINUTES).alias("_m"))
+    totals = per_title.groupBy(COUNTRY, DAY, pool).agg(F.sum("_m").alias("_t"))
+    return (per_title.join(totals, [COUNTRY, DAY, pool])
+            .select(COUNTRY, DAY, pool, TITLE, share_ratio("_m", "_t").alias("share")))
+
+
 def site_share_vector(shares: DataFrame, site_name: str) -> DataFrame:
     """One site's share distribution over titles in every snapshot; absent titles mean 0."""
     return (title_shares(shares.where(F.col(SITE) == F.lit(site_name)))

@@ -284,6 +284,20 @@ def provider_skew_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.max("skew").alias("max_skew")))
 
 
+def provider_pair_skew(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
+    """Skew between every ordered pair of network providers per snapshot, on their sites' pooled minutes.
+
+    Each provider's sites are pooled over the region's kept titles; sites
+    with no directory row have no provider and are left out (they are listed
+    by ``sites_missing_metadata``).
+    """
+    rows = sh.site_rows_on_kept_titles(_site(spark, base_dir), _region(spark, base_dir), rank_limit)
+    sites = read_table(spark, base_dir, STEERING_SITES).select(sh.SITE, "provider_name")
+    shares = checkpointed(sh.pooled_title_shares(rows, sites, sh.SITE, "provider_name"))
+    return dv.pair_divergence(shares, KEYS, "provider_name", sh.TITLE, "share", ALPHA, measures=("skew",),
+                              p_name="provider_p", q_name="provider_q")
+
+
 # --- movement over time and across regions --------------------------------------------------------
 
 def _previous_day_pairs(entities: DataFrame, keys, day: str = sh.DAY) -> DataFrame:

@@ -161,3 +161,27 @@ def test_salting_hot_titles_keeps_results(spark, monkeypatch):
     for k, (s0, k0) in before.items():
         assert after[k][0] == pytest.approx(s0, abs=1e-12)
         assert (after[k][1] is None and k0 is None) or after[k][1] == pytest.approx(k0, abs=1e-12)
+
+
+def _brute_skew(p, q, alpha=0.99):
+    return sum(qi * math.log(qi / (alpha * pi + (1 - alpha) * qi)) for pi, qi in zip(p, q) if qi > 0)
+
+
+def test_provider_pooled_skew(spark):
+    # made-up directory: A and B share provider P1; E has no directory row and
+    # must be left out; the repeated row of A counts its minutes twice
+    extra = [("E", 1, 999, 1, "XX", 20260101, None), ("A", 3, 20, 3, "XX", 20260101, None)]
+    site, region = _tables(spark, extra_site_rows=extra)
+    directory = spark.createDataFrame([("A", "P1"), ("B", "P1"), ("C", "P2"), ("D", "P3")],
+                                      "steering_site_name string, provider_name string")
+    rows = sh.site_rows_on_kept_titles(site, region)
+    shares = sh.pooled_title_shares(rows, directory, sh.SITE, "provider_name")
+    pairs = dv.pair_divergence(shares, KEYS, "provider_name", sh.TITLE, "share", 0.99, ("skew",),
+                               p_name="provider_p", q_name="provider_q")
+    pooled = {"P1": [70, 60, 90], "P2": [100, 0, 0], "P3": [0, 50, 50]}
+    dist = {k: [m / sum(v) for m in v] for k, v in pooled.items()}
+    got = {(r.provider_p, r.provider_q): r.skew for r in pairs.collect()}
+    assert set(got) == {(p, q) for p in dist for q in dist}
+    for (p, q), v in got.items():
+        assert v == pytest.approx(_brute_skew(dist[p], dist[q]), abs=1e-9)
+    assert got[("P2", "P3")] == pytest.approx(SKEW[2][3], abs=1e-6)
