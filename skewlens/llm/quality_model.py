@@ -13,18 +13,26 @@ from skewlens.llm.text_stats import form
 
 
 class QualityModel(NamedTuple):
+    typical: np.ndarray    # counts per word of good texts
     means: np.ndarray      # class x feature; class 1 is good
     factors: np.ndarray    # inverse Cholesky factor of each class's covariance
     constants: np.ndarray  # log prior less half the log determinant
 
 
-def features(text: str | None) -> np.ndarray:
-    """Log counts and square roots of shares, which are nearer to normal than the raw ones; all 0 for an empty text."""
+def features(counts: np.ndarray, typical: np.ndarray, weight: float = 20.0) -> np.ndarray:
+    """Square roots of counts per word, which are nearer to normal than the raw shares.
+
+    ``counts`` are those of ``text_stats.FORM``, one row per text.  Each text is
+    taken to go on for ``weight`` words of the ``typical`` kind, so a few words
+    say little and an empty text is typical.
+    """
+    counts = np.asarray(counts, float)
+    return np.sqrt((counts[..., 1:] + weight * typical) / (counts[..., :1] + weight))
+
+
+def _counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
-    n, chars, symbols, upper, marks, echoes, distinct, short = form(text, text.encode().split())
-    words = max(n, 1)
-    shares = np.sqrt([symbols / words, upper / max(chars, 1), marks / words, echoes / words, distinct / words, short / words])
-    return np.array([np.log1p(n), np.log1p(chars / words), *shares])
+    return form(text, text.encode().split())
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 20_000, shrinkage: float = 0.05) -> QualityModel | None:
@@ -34,18 +42,20 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     the variances, so it can always be factored.
     """
     known = sampled(labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()), "doc_id", rows).groupBy("doc_id").agg(F.min(label).alias("label"))
-    sample = map_texts(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), ["doc_id", "label"], "x array<double>",
-                       lambda: lambda text: (features(text),)).orderBy("doc_id").toPandas()
+    sample = map_texts(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), ["doc_id", "label"], "counts array<long>",
+                       lambda: lambda text: (_counts(text),)).orderBy("doc_id").toPandas()
     good = sample["label"].to_numpy() == 1
     if good.all() or not good.any():
         return None
-    x, parts = np.stack(sample["x"].to_numpy()), []
+    counts, parts = np.stack(sample["counts"].to_numpy()), []
+    typical = counts[good, 1:].sum(axis=0) / max(1, counts[good, 0].sum())
+    x = features(counts, typical)
     for own in (x[~good], x[good]):
         spread = np.cov(own, rowvar=False) if len(own) > 1 else np.zeros((x.shape[1],) * 2)
-        spread = (1 - shrinkage) * spread + np.diag(shrinkage * np.diag(spread) + 1e-4)
+        spread = (1 - shrinkage) * spread + np.diag(shrinkage * np.diag(spread) + 1e-5)
         factor = np.linalg.cholesky(spread)
         parts.append((own.mean(axis=0), np.linalg.inv(factor), np.log(len(own) / len(x)) - np.log(np.diag(factor)).sum()))
-    return QualityModel(*map(np.stack, zip(*parts)))
+    return QualityModel(typical, *map(np.stack, zip(*parts)))
 
 
 def score(docs: DataFrame, model: QualityModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -57,7 +67,7 @@ def score(docs: DataFrame, model: QualityModel | None, keep: tuple[str, ...] = (
         def one(text):
             if model is None:
                 return (0.5,)
-            scaled = np.einsum("cij,cj->ci", model.factors, features(text) - model.means)
+            scaled = np.einsum("cij,cj->ci", model.factors, features(_counts(text), model.typical) - model.means)
             bad, good = model.constants - 0.5 * (scaled ** 2).sum(axis=1)
             return (float(1 / (1 + np.exp(np.clip(bad - good, -500, 500)))),)
         return one

@@ -46,17 +46,17 @@ def learn_rules(stats: pd.DataFrame, bad: np.ndarray, precision: float = 0.9, mo
     """An ordered list of rules for rows with the columns ``MEASURES``; each accepts only bad rows, nearly.
 
     A third of the rows is held back for pruning.  A rule must reach
-    ``precision`` on all rows still left and cover five bad ones.
+    ``precision`` on all rows still left and cover three bad ones.
     """
     values, rules = stats[list(MEASURES)].to_numpy(float), []
     bad = np.asarray(bad, bool)
     held = np.arange(len(bad)) % 3 == 2
     left = np.ones(len(bad), bool)
-    while len(rules) < most and (bad & left).sum() >= 5:
+    while len(rules) < most and (bad & left).sum() >= 3:
         rule = _grow(values, bad, left & ~held)
         rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=lambda r: _worth(_covered(values, r) & left & held, bad), default=[])
         hit = _covered(values, rule) & left
-        if not rule or (bad & hit).sum() < max(5, precision * hit.sum()):
+        if not rule or (bad & hit).sum() < max(3, precision * hit.sum()):
             break
         rules.append([(list(MEASURES)[k], sign, limit) for k, sign, limit in rule])
         left &= ~hit
@@ -77,10 +77,11 @@ def _worth(hit, bad):
 
 def _grow(values, bad, rows):
     rule = []
-    while (rows & ~bad).any() and len(rule) < 4:
+    while (rows & ~bad).any() and (rows & bad).any() and len(rule) < 4:
         base, best = np.log2((rows & bad).sum() / rows.sum()), (0.0,)
         for k in range(values.shape[1]):
-            for limit in np.unique(np.quantile(values[rows, k], np.linspace(0.005, 0.995, 100))):
+            ends = np.quantile(values[rows & bad, k], np.linspace(0, 1, 11))  # few bad rows may lie beyond all other limits
+            for limit in np.unique([*np.quantile(values[rows, k], np.linspace(0.005, 0.995, 100)), *ends, *np.nextafter(ends, -np.inf)]):
                 above = values[:, k] > limit
                 for sign, hit in ((">", rows & above), ("<=", rows & ~above)):
                     good_gain = (hit & bad).sum()
