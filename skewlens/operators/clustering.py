@@ -14,7 +14,8 @@ Two modes:
   point when there are at most k), run exactly ``steps`` steps, round
   centres to ``round_to`` decimals and leave empty clusters in place.  The
   result is reproducible in any engine.
-* ``converge``: the same start, iterated until no centre moves; an emptied
+* ``converge``: the same start, iterated until no centre moves by more than
+  rounding noise, however many steps that takes; an emptied
   cluster is re-seeded at the point farthest from its centre, and clusters
   are finally numbered by ascending centre.  Every point then lies at least
   as near its own centre as any other and each centre is its members' mean.
@@ -34,6 +35,10 @@ def _sq_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _differ(a: Column, b: Column) -> Column:
+    return F.abs(a - b) > SAME_CENTRE * F.greatest(F.abs(a), F.abs(b))
+
+
 def initial_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """k evenly ranked distinct points per group: rank floor(j (m-1) / (k-1)) for j = 0..k-1.
 
@@ -63,6 +68,8 @@ def initial_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFram
 
 
 BROADCAST_CENTRE_ROWS = 200_000
+#: A centre whose coordinates change by less than this share has not moved: sums of doubles differ that much by their order.
+SAME_CENTRE = 1e-12
 
 
 def assign(points: DataFrame, centres: DataFrame, group: Sequence[str], broadcast: bool = False) -> DataFrame:
@@ -91,13 +98,14 @@ def _means(assigned: DataFrame, group: Sequence[str], dims: int, round_to: int |
 
 
 def grouped_kmeans(points: DataFrame, group: Sequence[str], features: Sequence[str], k: int,
-                   mode: str = "converge", steps: int = 20, max_iter: int = 100,
+                   mode: str = "converge", steps: int = 20, max_iter: int = 10_000,
                    round_to: int | None = 9) -> DataFrame:
     """Cluster each group's points; returns ``points`` with ``cluster`` added.
 
     ``features`` are numeric columns, combined into one point; rows with a
     NULL feature must be removed beforehand.  In ``fixed`` mode features and
-    centres are rounded to ``round_to`` decimals.
+    centres are rounded to ``round_to`` decimals.  ``converge`` mode returns a
+    fixed point, or raises an error after ``max_iter`` steps without one.
     """
     if mode not in ("fixed", "converge"):
         raise ValueError("mode must be 'fixed' or 'converge'")
@@ -130,13 +138,15 @@ def grouped_kmeans(points: DataFrame, group: Sequence[str], features: Sequence[s
             *group, "cluster", F.coalesce("_new", "_c").alias("_c"), F.col("_new").isNull().alias("_empty"))
         moved = _reseed_empty(moved, assigned, group, n_distinct)
         moved = (moved.join(centres.withColumnRenamed("_c", "_old"), [*group, "cluster"])
-                 .withColumn("_moved", F.col("_c") != F.col("_old")).drop("_old"))
+                 .withColumn("_moved", F.exists(F.zip_with("_c", "_old", _differ), lambda d: d)).drop("_old"))
         moved = checkpointed(moved)
         assigned.unpersist()
         changed = moved.where("_moved").limit(1).count()
         centres = moved.select(*group, "cluster", "_c")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"k-means has not reached a fixed point after {max_iter} steps")
     final = assign(pts, centres, group, small)
     order = Window.partitionBy(*group).orderBy("_c")
     numbering = centres.select(*group, "cluster", (F.row_number().over(order) - 1).cast("int").alias("_n"))

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skewlens.functions.scalar import skew_bound
+from skewlens.functions.scalar import mix, safe_ratio, skew_bound
 
 MEASURES = ("skew", "kl", "kl_strict")
 BROADCAST_ENTITY_ROWS = 1_000_000
@@ -87,15 +87,16 @@ def salt_hot_items(p: DataFrame, q: DataFrame, join_keys: Sequence[str], p_entit
 
 
 def _common_terms(p: DataFrame, q: DataFrame, join_keys: Sequence[str], pair_keys: Sequence[str],
-                  alpha: float) -> DataFrame:
+                  alpha: float, all_pairs: bool) -> DataFrame:
+    """Sums over the items that both sides have; only when all pairs are formed can an item join n x n rows and need salting."""
     pc, qc = F.col("_p"), F.col("_q")
-    p, q, extra = salt_hot_items(p, q, join_keys, pair_keys[-2])
+    p, q, extra = salt_hot_items(p, q, join_keys, pair_keys[-2]) if all_pairs else (p, q, [])
     return (p.join(q, [*join_keys, *extra])
             .groupBy(*pair_keys)
             .agg(F.count(F.lit(1)).alias("n_common"),
                  F.sum(qc).alias("sum_q"),
                  F.sum(pc).alias("sum_p"),
-                 F.sum(qc * F.log(qc / (F.lit(alpha) * pc + F.lit(1.0 - alpha) * qc))).alias("skew_common"),
+                 F.sum(qc * F.log(qc / mix(pc, qc, alpha))).alias("skew_common"),
                  F.sum(pc * F.log(pc / qc)).alias("kl_common"),
                  F.min(pc / qc).alias("min_ratio")))
 
@@ -153,7 +154,7 @@ def pair_divergence(shares: DataFrame, keys: Sequence[str], entity: str, item: s
                            F.col("n_pos").alias("n_pos_q"), F.col("has_null").alias("null_q"))
 
     pair_keys = [*keys, p_name, q_name]
-    common = _common_terms(p, q, [*keys, item], pair_keys, alpha)
+    common = _common_terms(p, q, [*keys, item], pair_keys, alpha, all_pairs=anchors is None)
     grid = p_stats.join(_grid_side(q_stats, stats.count()), keys)
     return _finish(grid, common, pair_keys, alpha, measures)
 
@@ -175,7 +176,7 @@ def listed_pair_divergence(shares: DataFrame, pairs: DataFrame, keys: Sequence[s
          .join(pairs, [*keys, p_name]))
     q = pos.select(*keys, item, F.col(entity).alias(q_name), F.col(share).alias("_q"))
     pair_keys = [*keys, p_name, q_name]
-    common = _common_terms(p, q, [*keys, q_name, item], pair_keys, alpha)
+    common = _common_terms(p, q, [*keys, q_name, item], pair_keys, alpha, all_pairs=False)
 
     p_stats = stats.select(*keys, F.col(entity).alias(p_name), F.col("mass").alias("mass_p"),
                            F.col("n_pos").alias("n_pos_p"), F.col("has_null").alias("null_p"))
@@ -226,7 +227,7 @@ def pair_item_ratios(shares: DataFrame, keys: Sequence[str], entity: str, item:
                      p_name: str = "site_p", q_name: str = "site_q") -> DataFrame:
     """Dense per-pair view for the KL zero rule: one row per ordered pair and item either side has.
 
-    ``ratio`` is p/q, 0 where q is 0 or missing, NULL where a share is NULL;
+    ``ratio`` is p/q, 0 where q is 0 or missing, otherwise NULL where a share is NULL;
     ``filled`` replaces zeros by the pair's smallest non-zero ratio.  The
     output is as large as the dense grid, so it serves inspection and
     testing; divergences themselves use :func:`pair_divergence`.
@@ -242,11 +243,9 @@ def pair_item_ratios(shares: DataFrame, keys: Sequence[str], entity: str, item:
     df = (items.join(p, [*keys, p_name, item], "left").join(q, [*keys, q_name, item], "left"))
     ps = F.when(F.col("_ph").isNull(), F.lit(0.0)).otherwise(F.col("_p"))
     qs = F.when(F.col("_qh").isNull(), F.lit(0.0)).otherwise(F.col("_q"))
-    ratio = (F.when(ps.isNull() | qs.isNull(), F.lit(None).cast("double"))
-             .when(qs == 0, F.lit(0.0)).otherwise(ps / qs))
     pos = shares.where(F.col(share) > 0).select(*keys, entity, item, share)
     mins = (pos.select(*keys, item, F.col(entity).alias(p_name), F.col(share).alias("_mp"))
             .join(pos.select(*keys, item, F.col(entity).alias(q_name), F.col(share).alias("_mq")), [*keys, item])
             .groupBy(*keys, p_name, q_name).agg(F.min(F.col("_mp") / F.col("_mq")).alias("_min_ratio")))
-    df = df.select(*keys, p_name, q_name, item, ratio.alias("ratio")).join(mins, [*keys, p_name, q_name], "left")
+    df = df.select(*keys, p_name, q_name, item, safe_ratio(ps, qs).alias("ratio")).join(mins, [*keys, p_name, q_name], "left")
     return replace_zeroes(df, "ratio", [*keys, p_name, q_name], group_min="_min_ratio").drop("_min_ratio")

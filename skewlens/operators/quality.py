@@ -11,7 +11,7 @@ LONG_MIN = -(1 << 63)
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row and column counts of each named table."""
+    """Row and column counts of each named table, as the given DataFrames have them."""
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"))
              for name, df in tables.items()]
@@ -43,8 +43,8 @@ def duplicate_row_audit(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> D
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_n"))
         parts.append(per_key.agg(
-            F.sum("_n").cast("bigint").alias("n_rows"),
-            (F.sum("_n") - F.sum("_versions")).cast("bigint").alias("n_repeated_rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum("_n") - F.sum("_versions"), F.lit(0)).cast("bigint").alias("n_repeated_rows"),
             F.count_if(F.col("_versions") >= 2).alias("n_conflicting_keys"))
             .select(F.lit(name).alias("table_name"), "n_rows", "n_repeated_rows", "n_conflicting_keys"))
     return _union_all(parts)

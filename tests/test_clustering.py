@@ -102,3 +102,17 @@ def test_initial_centres_are_evenly_ranked_distinct_points(spark):
         else:
             want.update({(g, j): distinct[j * (m - 1) // 4] for j in range(5)})
     assert got == want
+
+
+def test_converging_mode_never_returns_before_a_fixed_point(spark):
+    """Ever wider gaps let centres creep: the result is a fixed point, and a limit that is too low is an error."""
+    df = spark.createDataFrame([("g", i, float(1.1 ** i)) for i in range(60)], "g string, id int, x double")
+    with pytest.raises(RuntimeError, match="fixed point"):
+        cl.grouped_kmeans(df, ["g"], ["x"], 5, max_iter=2)
+    _check_fixed_point([r.asDict() for r in cl.grouped_kmeans(df, ["g"], ["x"], 5).collect()], ["x"], 5)
+
+
+def test_rounding_noise_is_no_movement(spark):
+    row = spark.sql("SELECT 0.1D + 0.2D AS a, 0.3D AS b, 0.3000001D AS c, 0D AS z").select(
+        cl._differ(F.col("a"), F.col("b")), cl._differ(F.col("a"), F.col("c")), cl._differ(F.col("z"), F.col("z"))).first()
+    assert tuple(row) == (False, True, False)
