@@ -1,16 +1,12 @@
 """End-to-end jobs that write their tables, and scoring jobs that reuse a saved model.
 
-Each job writes under one output folder, partitioned by (country, day) with
-dynamic partition overwrite, so rerunning a snapshot replaces exactly its
-partitions.  Intermediate results are read back from what was written, which
+Each job writes under one output folder, with tables partitioned by (country,
+day), and a rerun replaces its tables whole.  Intermediate results are read back from what was written, which
 both reuses them across steps and cuts the lineage.
 """
 
 from __future__ import annotations
 
-import hashlib
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +17,8 @@ from skewlens.operators import features as fe
 from skewlens.operators import ranking as rk
 from skewlens.operators import shares as sh
 from skewlens.plans import prediction as pr
-from skewlens.session import checkpointed, fresh_path, output_path
-from skewlens.sources.sinks import write_result
+from skewlens.session import checkpointed, folder_tag, output_path
+from skewlens.sources.sinks import replace_table
 from skewlens.sources.tables import (REGION_PLAYTIME, SITE_PLAYTIME, TITLE_FEATURES, TITLE_FEATURES_SCHEMA,
                                      read_table, table_path)
 from skewlens.streaming.deliveries import _is_dir
@@ -31,38 +27,34 @@ KEYS = list(sh.SNAPSHOT)
 KEY = fe.KEY
 
 
-def _tag(*parts) -> str:
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
-
-
 def site_similarity_job(spark: SparkSession, base_dir: str, out: str | None = None,
                         rank_limit: int = sh.DEFAULT_RANK_LIMIT, alpha: float = 0.99) -> DataFrame:
     """Shares, the n² pair table, ranking against the benchmark and both clusterings, written as tables.
 
     Returns the stored pair table.
     """
-    out = out or output_path(spark, "site_similarity", _tag(base_dir, rank_limit, alpha))
+    out = out or output_path(spark, "site_similarity", folder_tag(base_dir, rank_limit, alpha))
     site, region = read_table(spark, base_dir, SITE_PLAYTIME), read_table(spark, base_dir, REGION_PLAYTIME)
-    write_result(sh.share_table(site, region, rank_limit), f"{out}/shares", KEYS)
+    replace_table(sh.share_table(site, region, rank_limit), f"{out}/shares", KEYS)
     shares = spark.read.parquet(f"{out}/shares")
 
     title_shares = checkpointed(sh.title_shares(shares))
     pairs = dv.pair_divergence(title_shares, KEYS, sh.SITE, sh.TITLE, "share", alpha, ("kl", "skew"))
-    write_result(pairs.select(*KEYS, "site_p", "site_q", "kl", "skew"), f"{out}/pairs", KEYS)
+    replace_table(pairs.select(*KEYS, "site_p", "site_q", "kl", "skew"), f"{out}/pairs", KEYS)
     pairs = spark.read.parquet(f"{out}/pairs").select(*KEYS, "site_p", "site_q", "kl", "skew")
 
     ranked = rk.rank_against(pairs, KEYS, sh.BENCHMARK).select(*KEYS, "site_q", "skew", "position")
-    write_result(ranked, f"{out}/rank_against_benchmark", KEYS)
+    replace_table(ranked, f"{out}/rank_against_benchmark", KEYS)
     ranked = spark.read.parquet(f"{out}/rank_against_benchmark")
 
     site_points = ranked.where(F.col("skew").isNotNull())
     site_clusters = cl.grouped_kmeans(site_points, KEYS, ["skew"], 5, mode="converge")
-    write_result(site_clusters.select(*KEYS, "site_q", "skew", "cluster"), f"{out}/site_clusters", KEYS)
+    replace_table(site_clusters.select(*KEYS, "site_q", "skew", "cluster"), f"{out}/site_clusters", KEYS)
 
     index = rk.index_entities(title_shares, KEYS, sh.SITE)
     points = rk.pair_points(pairs, index, KEYS, sh.SITE, "skew").where(F.col("skew").isNotNull())
     pair_clusters = cl.grouped_kmeans(points, KEYS, ["p_index", "q_index", "skew"], 10, mode="converge")
-    write_result(pair_clusters.select(*KEYS, "site_p", "site_q", "p_index", "q_index", "skew", "cluster"),
+    replace_table(pair_clusters.select(*KEYS, "site_p", "site_q", "p_index", "q_index", "skew", "cluster"),
                  f"{out}/pair_clusters", KEYS)
     return pairs
 
@@ -70,21 +62,21 @@ def site_similarity_job(spark: SparkSession, base_dir: str, out: str | None = No
 def playtime_prediction_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Correlation matrix, encoders and scaler, training history, weights, test predictions and the error
     report, written as tables.  Returns the test predictions."""
-    out = out or output_path(spark, "playtime_prediction", _tag(base_dir))
-    write_result(pr.correlation_of(pr.loaded_features(spark, base_dir)), f"{out}/feature_correlation")
+    out = out or output_path(spark, "playtime_prediction", folder_tag(base_dir))
+    replace_table(pr.correlation_of(pr.loaded_features(spark, base_dir)), f"{out}/feature_correlation")
     model = pr.trained_model(spark, base_dir)
     spark.createDataFrame(model.history, "epoch int, loss double, val_loss double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/loss_history")
     pr.save_model(spark, model, f"{out}/model")
     test = pr.prepared_rows(spark, base_dir).where((F.col("split") == "test") & F.col("label").isNotNull())
     scored = pr.score_rows(spark, model, test).select(*KEY, "label", "prediction")
-    write_result(scored, f"{out}/test_predictions", KEYS)
+    replace_table(scored, f"{out}/test_predictions", KEYS)
     scored = spark.read.parquet(f"{out}/test_predictions").select(*KEY, "label", "prediction")
     baseline = pr.median_predictor_error(spark, base_dir).first()
     report = scored.agg(F.count(F.lit(1)).alias("n_test"),
                         F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae")).select(
         "n_test", "mae", F.lit(baseline["mae"]).cast("double").alias("median_mae"))
-    write_result(report, f"{out}/test_error")
+    replace_table(report, f"{out}/test_error")
     return scored
 
 
@@ -128,13 +120,9 @@ def batch_score_snapshot(spark: SparkSession, base_dir: str, countries: list[str
         feats = feats.where(F.col("country_iso_code").isin(list(countries)))
     if dateints:
         feats = feats.where(F.col("country_dateint").isin(list(dateints)))
-    out = out or output_path(spark, "batch_scores", _tag(base_dir))
-    write_result(score_deliveries(spark, model, feats), out, ["status", *KEYS])
+    out = out or output_path(spark, "batch_scores", folder_tag(base_dir, countries, dateints))
+    replace_table(score_deliveries(spark, model, feats), out, ["status", *KEYS])
     stored = spark.read.schema(SCORED_SCHEMA).parquet(out).where(F.col("status") == "valid")
-    if countries:
-        stored = stored.where(F.col("country_iso_code").isin(list(countries)))
-    if dateints:
-        stored = stored.where(F.col("country_dateint").isin(list(dateints)))
     return stored.select(*KEY, "prediction")
 
 
@@ -146,7 +134,7 @@ def streaming_score_features(spark: SparkSession, base_dir: str) -> DataFrame:
     in the same sink under ``status=quarantine`` with their reason.
     """
     model = pr.trained_model(spark, base_dir)
-    run = fresh_path(spark, "streaming_scores")
+    run = output_path(spark, "streaming_scores", folder_tag(base_dir, model.path))
     path = table_path(base_dir, TITLE_FEATURES)
     reader = spark.readStream.schema(TITLE_FEATURES_SCHEMA).option("maxFilesPerTrigger", 1)
     stream = (reader.parquet(path) if _is_dir(spark, path)

@@ -8,7 +8,6 @@ training again.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from dataclasses import dataclass, field
 
@@ -17,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skewlens.functions.scalar import bool_to_int
 from skewlens.operators import features as fe
 from skewlens.operators import network as nn
-from skewlens.session import checkpointed, output_path, path_exists
-from skewlens.sources.sinks import write_result
+from skewlens.session import checkpointed, checkpointed_partitions, folder_tag, output_path, path_exists
+from skewlens.sources.sinks import replace_table
 from skewlens.sources.tables import TITLE_FEATURES, read_table
 
 KEY = fe.KEY
@@ -47,13 +47,12 @@ def prediction_features_load(spark: SparkSession, base_dir: str, country=None, d
 
 
 def correlation_of(loaded: DataFrame) -> DataFrame:
-    df = loaded.withColumns({c: F.col(c).cast("int") for c in fe.FLAGS})
-    return fe.correlation_matrix(df, fe.CORRELATION_COLUMNS)
+    return fe.correlation_matrix(bool_to_int(loaded, fe.FLAGS), fe.CORRELATION_COLUMNS)
 
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson correlation between every pair of numeric and flag columns of the loaded table."""
-    return correlation_of(loaded_features(spark, base_dir))
+    """Pearson correlation between every pair of numeric and flag columns of the loaded table, written and read back."""
+    return replace_table(correlation_of(loaded_features(spark, base_dir)), output_path(spark, "feature_correlation", folder_tag(base_dir)))
 
 
 def log_playtime_target(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,21 +213,21 @@ def fit_network(spark: SparkSession, rows: DataFrame, encoder: fe.FeatureEncoder
     data = data.select("scaled", "label", "split", *KEY)
     n_rows = data.count()
     n_parts = max(1, -(-n_rows // rows_per_partition))
-    data = checkpointed(data.repartition(n_parts, *KEY).select("scaled", "label", "split"))
+    data = checkpointed_partitions(data.repartition(n_parts, *KEY).select("scaled", "label", "split"))
     train_labels = data.where(F.col("split") == "train")
     start_bias = median_of(train_labels, "label") or 0.0
     spec = nn.NetworkSpec(n_inputs=encoder.width, seed=seed)
 
     history: list[tuple[int, float, float]] = []
     start = 0
-    if path_exists(spark, f"{state_dir}/progress"):
-        progress = _read_json(spark, f"{state_dir}/progress")
-        arrays = _read_arrays(spark, f"{state_dir}/state")
+    if save := _last_save(spark, state_dir, epochs):
+        progress = _read_json(spark, f"{save}/progress")
+        arrays = _read_arrays(spark, f"{save}/state")
         state = nn.TrainState(arrays["params"], arrays["m"], arrays["v"], float(arrays["step"][0]))
         history = [tuple(h) for h in progress["history"]]
         start = progress["next_epoch"]
         best = (progress["best_val"], progress["best_epoch"])
-        best_params = _read_arrays(spark, f"{state_dir}/best")["params"]
+        best_params = _read_arrays(spark, f"{save}/best")["params"]
     else:
         p0 = nn.init_params(spec, start_bias)
         state = nn.TrainState(p0, np.zeros_like(p0), np.zeros_like(p0), 0.0)
@@ -277,16 +276,31 @@ def _validation_loss(spark, spec, data, params) -> float:
 
 
 def _save_progress(spark, state_dir, state, history, next_epoch, best, best_params):
-    _write_arrays(spark, f"{state_dir}/state",
+    """Write a save to a folder of its own; its progress file comes last and marks it as finished."""
+    save = f"{state_dir}/epoch-{next_epoch}"
+    _write_arrays(spark, f"{save}/state",
                   {"params": state.params, "m": state.m, "v": state.v, "step": np.array([state.step])})
-    _write_arrays(spark, f"{state_dir}/best", {"params": best_params})
-    _write_json(spark, f"{state_dir}/progress", {"history": [list(h) for h in history], "next_epoch": next_epoch,
-                                                 "best_val": best[0], "best_epoch": best[1]})
+    _write_arrays(spark, f"{save}/best", {"params": best_params})
+    _write_json(spark, f"{save}/progress", {"history": [list(h) for h in history], "next_epoch": next_epoch,
+                                            "best_val": best[0], "best_epoch": best[1]})
+
+
+def _last_save(spark: SparkSession, state_dir: str, epochs: int) -> str | None:
+    """The folder of the latest finished save."""
+    saves = (f"{state_dir}/epoch-{n}" for n in range(epochs, 0, -1))
+    return next((s for s in saves if path_exists(spark, f"{s}/progress/_SUCCESS")), None) if path_exists(spark, state_dir) else None
+
+
+def input_fingerprint(rows: DataFrame) -> str:
+    """Row count and sum of row hashes: changes with the rows, not with their order or files."""
+    row_hash = F.pmod(F.xxhash64(*rows.columns), F.lit(2147483647))
+    return ":".join(str(v) for v in rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
 
 
 def model_dir(spark: SparkSession, base_dir: str, fit_on: str, epochs: int, seed: int) -> str:
-    tag = hashlib.sha1(f"{base_dir}|{fit_on}|{epochs}|{seed}".encode()).hexdigest()[:16]
-    return output_path(spark, "models", tag)
+    """Where the model for the folder's present feature rows and these settings is kept."""
+    data = input_fingerprint(read_table(spark, base_dir, TITLE_FEATURES))
+    return output_path(spark, "models", folder_tag(base_dir, data, fit_on, epochs, seed))
 
 
 def trained_model(spark: SparkSession, base_dir: str, fit_on: str = "all", epochs: int = EPOCHS,
@@ -297,7 +311,7 @@ def trained_model(spark: SparkSession, base_dir: str, fit_on: str = "all", epoch
     original flow does; ``'train'`` fits them on training rows only.
     """
     path = model_dir(spark, base_dir, fit_on, epochs, seed)
-    if path_exists(spark, f"{path}/manifest"):
+    if path_exists(spark, f"{path}/manifest/_SUCCESS"):
         return load_model(spark, path)
     rows = prepared_rows(spark, base_dir)
     fit_rows = rows if fit_on == "all" else rows.where(F.col("split") == "train")
@@ -336,15 +350,15 @@ def score_rows(spark: SparkSession, model: TrainedModel, rows: DataFrame, use_be
     return vec.withColumn("prediction", nn.predict_column(spark, model.spec, params, "scaled"))
 
 
-def scored_test_rows(spark: SparkSession, base_dir: str, fit_on: str = "all") -> DataFrame:
+def scored_test_rows(spark: SparkSession, base_dir: str, fit_on: str = "all", use_best: bool = False) -> DataFrame:
     model = trained_model(spark, base_dir, fit_on=fit_on)
     test = prepared_rows(spark, base_dir).where((F.col("split") == "test") & F.col("label").isNotNull())
-    return score_rows(spark, model, test).select(*KEY, "label", "prediction")
+    return score_rows(spark, model, test, use_best).select(*KEY, "label", "prediction")
 
 
-def score_playtime(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out rows with their label and the network's prediction."""
-    return scored_test_rows(spark, base_dir)
+def score_playtime(spark: SparkSession, base_dir: str, use_best: bool = False) -> DataFrame:
+    """Held-out rows with their label and the network's prediction, by the last epoch's weights or the best one's."""
+    return scored_test_rows(spark, base_dir, use_best=use_best)
 
 
 def median_predictor_error(spark: SparkSession, base_dir: str) -> DataFrame:

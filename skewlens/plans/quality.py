@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skewlens.operators import quality as q
 from skewlens.sources.tables import (INPUT_TABLES, REGION_PLAYTIME, SITE_PLAYTIME, STEERING_SITES,
-                                     TITLE_FEATURES, read_table)
+                                     TITLE_FEATURES, read_table, table_path)
 
 SITE_KEY = ["steering_site_name", "title_id", "country_iso_code", "country_dateint"]
 REGION_KEY = ["region_code", "country_dateint", "title_id"]
@@ -19,8 +19,8 @@ def _tables(spark, base_dir):
 
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row and column counts of each input table."""
-    return q.table_profile(_tables(spark, base_dir))
+    """Row and column counts of each input table as it is stored, undeclared columns included."""
+    return q.table_profile({name: spark.read.parquet(table_path(base_dir, name)) for name in INPUT_TABLES})
 
 
 def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:

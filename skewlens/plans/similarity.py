@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from skewlens.operators import divergence as dv
 from skewlens.operators import ranking as rk
 from skewlens.operators import shares as sh
-from skewlens.session import checkpointed
+from skewlens.session import checkpointed, folder_tag, output_path
+from skewlens.sources.sinks import replace_table
 from skewlens.sources.tables import (REGION_PLAYTIME, SITE_PLAYTIME, STEERING_SITES, read_table)
 
 KEYS = list(sh.SNAPSHOT)
@@ -34,14 +35,20 @@ def share_table_of(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LI
     return sh.share_table(_site(spark, base_dir), _region(spark, base_dir), rank_limit)
 
 
-def snapshot_title_shares(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
-    """(country, day, site, title, share) with distinct share rows summed per title.
+def snapshot_title_shares(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT, country: str | None = None,
+                          dateint: int | None = None) -> DataFrame:
+    """(country, day, site, title, share) with distinct share rows summed per title, of one country or day if given.
 
     Materialised once in the checkpoint folder: the divergence plans read it
     on several branches (per-site totals, both sides of the title join, the
     site index), and a checkpoint guarantees the inputs are scanned once.
     """
-    return checkpointed(sh.snapshot_title_shares(_site(spark, base_dir), _region(spark, base_dir), rank_limit))
+    site, region = _site(spark, base_dir), _region(spark, base_dir)
+    if country is not None:
+        site, region = site.where(F.col(sh.COUNTRY) == country), region.where(F.col(sh.REGION) == country)
+    if dateint is not None:
+        site, region = site.where(F.col(sh.DAY) == dateint), region.where(F.col(sh.DAY) == dateint)
+    return checkpointed(sh.snapshot_title_shares(site, region, rank_limit))
 
 
 def divergence_pairs(title_shares: DataFrame, measures=("skew", "kl"), anchors: DataFrame | None = None,
@@ -88,8 +95,8 @@ def benchmark_playtime_shares(spark: SparkSession, base_dir: str, rank_limit: in
 
 
 def share_table(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
-    """Site and benchmark shares of every snapshot in one table."""
-    return share_table_of(spark, base_dir, rank_limit)
+    """Site and benchmark shares of every snapshot in one table, written by country and day and read back."""
+    return replace_table(share_table_of(spark, base_dir, rank_limit), output_path(spark, "share_table", folder_tag(base_dir, rank_limit)), KEYS)
 
 
 def all_snapshot_shares(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
@@ -127,7 +134,7 @@ def site_pair_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 def aligned_pair_shares(spark: SparkSession, base_dir: str, country: str = "MX", dateint: int = 20260914,
                         site_p: str = sh.BENCHMARK, site_q: str = HUB_SITE) -> DataFrame:
     """Two sites' summed shares side by side, title by title, for one snapshot."""
-    shares = sh.snapshot(snapshot_title_shares(spark, base_dir), country, dateint)
+    shares = snapshot_title_shares(spark, base_dir, country=country, dateint=dateint)
     return dv.aligned_pair_shares(shares, sh.TITLE, sh.SITE, "share", site_p, site_q)
 
 
@@ -153,8 +160,9 @@ def pairwise_kl_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pairwise_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pair table: floor-rule KL and skew for all n² ordered pairs of each snapshot."""
-    return divergence_pairs(snapshot_title_shares(spark, base_dir), measures=("kl", "skew"))
+    """The pair table: floor-rule KL and skew for all n² ordered pairs of each snapshot, written by country and day and read back."""
+    pairs = divergence_pairs(snapshot_title_shares(spark, base_dir), measures=("kl", "skew"))
+    return replace_table(pairs, output_path(spark, "pairwise_divergence", folder_tag(base_dir)), KEYS)
 
 
 def site_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,9 +213,12 @@ def skew_against_benchmark(title_shares: DataFrame, alpha: float = ALPHA) -> Dat
     return divergence_pairs(title_shares, measures=("skew",), anchors=benchmark_anchors(title_shares), alpha=alpha)
 
 
-def rank_against_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which sites' viewing differs most from their region's, least similar first, per snapshot."""
-    pairs = skew_against_benchmark(snapshot_title_shares(spark, base_dir))
+def rank_against_benchmark(spark: SparkSession, base_dir: str, country: str | None = None, dateint: int | None = None) -> DataFrame:
+    """Which sites' viewing differs most from their region's, least similar first, per snapshot.
+
+    Only the given country and day are read, if any are given.
+    """
+    pairs = skew_against_benchmark(snapshot_title_shares(spark, base_dir, country=country, dateint=dateint))
     return rk.rank_position(pairs, KEYS).select(*KEYS, "site_q", "skew", "position")
 
 

@@ -1,15 +1,15 @@
 """Streaming queries: each streams a delivery table from its folder, drains it, and returns the result table.
 
-Outputs and stream checkpoints go to a fresh folder under the output root
-per run; a caller who wants a long-lived stream passes stable folders to the
-functions in :mod:`skewlens.streaming.deliveries` instead.
+Outputs and stream checkpoints go to a folder under the output root that is
+named after the input folder, so a later run resumes where the last one ended
+and takes in only new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skewlens.session import fresh_path
+from skewlens.session import folder_tag, output_path
 from skewlens.sources.tables import SITE_PLAYTIME, SITE_PLAYTIME_SCHEMA
 from skewlens.streaming import deliveries as ds
 
@@ -20,34 +20,34 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_site_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running minutes and rows per site, country and day as deliveries stream in, late rows included."""
-    run = fresh_path(spark, "streaming_site_totals")
+    run = output_path(spark, "streaming_site_totals", folder_tag(base_dir))
     ds.stream_site_totals(_stream(spark, base_dir), f"{run}/totals", f"{run}/checkpoint")
     return ds.read_site_totals(spark, f"{run}/totals")
 
 
 def streaming_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of rows by days between viewing day and delivery."""
-    run = fresh_path(spark, "streaming_delivery_lag")
+    run = output_path(spark, "streaming_delivery_lag", folder_tag(base_dir))
     ds.stream_delivery_lag(_stream(spark, base_dir), f"{run}/lag", f"{run}/checkpoint")
     return ds.read_delivery_lag(spark, f"{run}/lag")
 
 
 def streaming_latest_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated latest row per (site, title, country, day), merged batch by batch."""
-    run = fresh_path(spark, "streaming_latest_delivery")
+    run = output_path(spark, "streaming_latest_delivery", folder_tag(base_dir))
     ds.stream_latest_delivery(spark, _stream(spark, base_dir), f"{run}/curated", f"{run}/checkpoint")
     return ds.read_curated(spark, f"{run}/curated")
 
 
 def streaming_share_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The share table kept current while site deliveries stream in."""
-    run = fresh_path(spark, "streaming_share_table")
+    run = output_path(spark, "streaming_share_table", folder_tag(base_dir))
     ds.stream_share_table(spark, _stream(spark, base_dir), base_dir, f"{run}/shares", f"{run}/checkpoint")
     return ds.read_share_table(spark, f"{run}/shares")
 
 
 def streaming_benchmark_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's skew against its region benchmark, kept current as deliveries stream in."""
-    run = fresh_path(spark, "streaming_benchmark_skew")
+    run = output_path(spark, "streaming_benchmark_skew", folder_tag(base_dir))
     ds.stream_benchmark_skew(spark, _stream(spark, base_dir), base_dir, f"{run}/skew", f"{run}/checkpoint")
     return ds.read_benchmark_skew(spark, f"{run}/skew")

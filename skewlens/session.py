@@ -1,7 +1,7 @@
 """Session helpers: durable scratch locations for checkpoints and job outputs.
 
-Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which writes
-to the shared folder named by ``spark.checkpoint.dir``.  The folder is read
+Iterative jobs cut their lineage by writing each step's result to the shared
+folder named by ``spark.checkpoint.dir``.  The folder is read
 from the session; only a local session without one gets a private folder, so
 the same code is safe on a cluster where a machine-local folder would be lost
 with its executor.
@@ -9,6 +9,7 @@ with its executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,18 +65,26 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
+
+    Later steps neither repeat its work nor depend on the executors that did
+    it, read only the columns they need, and are planned by its true size:
+    estimates kept over many steps of a loop would grow without bound.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed_partitions(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but with the partitions of ``df`` as they are."""
     checkpoint_dir(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the os module."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def folder_tag(*parts) -> str:
+    """A short folder name for a job's input folder and settings: the same for every run."""
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

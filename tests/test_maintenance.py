@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skewlens.operators import shares as sh
 from skewlens.plans import maintenance as mt
 from skewlens.plans import quality as qa
 from skewlens.plans import similarity as sim
@@ -81,3 +82,27 @@ def test_incremental_share_table(spark, data_root, scratch_dir):
     n3 = mt.update_share_table(spark, site, region, table)
     assert n1 > 0 and n2 > 0 and n3 == 0
     assert_same_rows(mt.read_share_table(spark, table), sim.share_table(spark, base).toPandas())
+
+
+def test_withdrawn_and_emptied_snapshots_leave_the_share_table(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.001"
+    site, region = read_table(spark, base, SITE_PLAYTIME), read_table(spark, base, REGION_PLAYTIME)
+    table = f"{scratch_dir}/shares"
+    country = site.groupBy("country_iso_code").count().orderBy(F.desc("count")).first()[0]
+    mt.update_share_table(spark, site, region, table)
+    kept_site, kept_region = site.where(F.col("country_iso_code") != country), region.where(F.col("region_code") != country)
+    assert mt.update_share_table(spark, kept_site, kept_region, table) > 0
+    assert_same_rows(mt.read_share_table(spark, table), sh.share_table(kept_site, kept_region).toPandas())
+    beyond = region.withColumn("rank_by_playtime_minutes_steered", F.when(F.col("region_code") == country, 1_000_000)
+                               .otherwise(F.col("rank_by_playtime_minutes_steered")).cast("int"))
+    assert mt.update_share_table(spark, site, beyond, table) > 0
+    assert_same_rows(mt.read_share_table(spark, table), sh.share_table(site, beyond).toPandas())
+
+
+def test_corrected_rows_leave_the_quarantine(spark, data_root, scratch_dir):
+    site = read_table(spark, f"{data_root}/odd", SITE_PLAYTIME)
+    out = f"{scratch_dir}/ingest"
+    ig.ingest(site.withColumn("country_iso_code", F.lower("country_iso_code")), ig.site_delivery_rules(), out)
+    ig.ingest(site, ig.site_delivery_rules(), out)
+    counts = [ig.read_ingested(spark, out, SITE_PLAYTIME_SCHEMA, status).count() for status in ("valid", "quarantine")]
+    assert sum(counts) == site.count() and counts[0] > 0
