@@ -6,7 +6,9 @@ inside Spark, so only one combined copy ever reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,3 +32,15 @@ def array_min(col: str) -> Column:
 def array_max(col: str) -> Column:
     """Element-wise maximum of the arrays in a group."""
     return _fold(col, lambda a, b: F.greatest(a, b))
+
+
+def merged_parts(parts: DataFrame, key: str, merges: dict[str, Callable[[str], Column]], fan_in: int = 64) -> DataFrame:
+    """One row per ``key`` from the rows that the tasks of a stage produced, with each column merged as stated.
+
+    The rows of ``fan_in`` tasks are merged first, then their results, so no
+    task gathers the rows of all others.
+    """
+    merged = parts.withColumn("_tasks", F.expr(f"spark_partition_id() div {fan_in}"))
+    for by in ([key, "_tasks"], [key]):
+        merged = merged.groupBy(*by).agg(*(merge(c).alias(c) for c, merge in merges.items()))
+    return merged

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skewlens.functions.arrays import array_max, array_min, array_sum
-
+from skewlens.functions.arrays import array_max, array_min, array_sum, merged_parts
 from skewlens.functions.scalar import fill_missing, flag_title_type, log_target, round_rating, unit_hash
 
 KEY = ["title_id", "steering_site_name", "country_iso_code", "country_dateint"]
@@ -63,8 +62,8 @@ def load_features(features: DataFrame, country: str | None = None, dateint: int
 
 
 def distinct_rows(loaded: DataFrame) -> DataFrame:
-    """One row per (title, site, country, day); rows equal on that key are copies."""
-    return loaded.dropDuplicates(KEY)
+    """One row per (title, site, country, day); rows equal on that key are copies, equal throughout."""
+    return loaded.distinct()
 
 
 def with_label(df: DataFrame, minutes: str = "playtime_minutes_steered", out: str = "label") -> DataFrame:
@@ -127,9 +126,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     num = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     means = num.agg(*[F.avg(c).alias(c) for c in cols]).first()
     shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
-    sketch = (num.mapInArrow(_comoment_function(cols, shift), CORR_SCHEMA)
-              .groupBy("chunk").agg(array_sum("sums").alias("sums"), array_min("lo").alias("lo"),
-                                    array_max("hi").alias("hi")))
+    sketch = merged_parts(num.mapInArrow(_comoment_function(cols, shift), CORR_SCHEMA), "chunk",
+                          {"sums": array_sum, "lo": array_min, "hi": array_max})
     row = sketch.first()
     kk = k * k
     sums = np.asarray(row["sums"], dtype=np.float64)
@@ -250,23 +248,41 @@ class FeatureEncoder:
         return cls([OneHotModel(m["column"], m["classes"]) for m in d["one_hot"]], d["lo"], d["hi"])
 
 
+def complete_rows(loaded: DataFrame) -> DataFrame:
+    """The rows that have a feature vector: none of their numeric inputs is NULL."""
+    return loaded.dropna(subset=NUMERIC_ORDER)
+
+
 def fit_encoder(loaded: DataFrame, fit_rows: DataFrame | None = None) -> FeatureEncoder:
     """Fit vocabularies and ranges on ``fit_rows`` (default: all of ``loaded``)."""
     fit_rows = loaded if fit_rows is None else fit_rows
     encoder = FeatureEncoder(fit_one_hots(fit_rows, [c for c, _ in ONE_HOT_COLUMNS]))
-    vectors = encoder.assemble(fit_rows).where(F.col("features").isNotNull())
-    d = encoder.width
-    # one exploded pass: the vector is built once per row, then min and max per position are
-    # partial aggregates, so only d rows per task reach the shuffle
-    ranges = (vectors.select(F.posexplode("features").alias("pos", "x"))
-              .groupBy("pos").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
-    lo, hi = [0.0] * d, [0.0] * d
-    for r in ranges:
-        lo[r["pos"]], hi[r["pos"]] = float(r["lo"]), float(r["hi"])
-    encoder.lo, encoder.hi = lo, hi
+    ranges = _input_ranges(complete_rows(fit_rows), encoder.one_hot)
+    encoder.lo, encoder.hi = (list(side) for side in zip(*ranges))
     return encoder
 
 
+def _input_ranges(rows: DataFrame, one_hot: list[OneHotModel]) -> list[tuple[float, float]]:
+    """Minimum and maximum of every position of the vectors of ``rows``, without building them.
+
+    Numeric inputs are aggregated as they are, indicators follow from the
+    classes met, and embeddings are taken once per distinct id.
+    """
+    numbers = [F.col(c).cast("double") for c in NUMERIC_ORDER]
+    seen = rows.agg(F.array(*map(F.min, numbers)).alias("lo"), F.array(*map(F.max, numbers)).alias("hi"),
+                    *(F.collect_set(m.column).alias(f"met_{m.column}") for m in one_hot),
+                    *(F.count_if(F.col(m.column).isNull()).alias(f"null_{m.column}") for m in one_hot)).first()
+    ranges = [(lo or 0.0, hi or 0.0) for lo, hi in zip(seen["lo"], seen["hi"])]
+    for m in one_hot:
+        met, shown = set(seen[f"met_{m.column}"]), m.classes[-m.width:] if len(m.classes) > 1 else []
+        ranges += [(float(met == {c} and not seen[f"null_{m.column}"]), float(c in met)) for c in shown] or [(0.0, 0.0)]
+    places = reduce(DataFrame.unionByName, (
+        rows.select(c).distinct().select(F.posexplode(embed_ids(c)).alias("at", "x")).withColumn("at", F.col("at") + i * EMBED_DIM)
+        for i, c in enumerate(EMBED_COLUMNS)))
+    found = {r["at"]: (r["lo"], r["hi"]) for r in places.groupBy("at").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
+    return ranges + [found.get(i, (0.0, 0.0)) for i in range(EMBED_DIM * len(EMBED_COLUMNS))]
+
+
 def one_hot_blocks(loaded: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     positions = {f"_pos{i}": m.position() for i, m in enumerate(encoder.one_hot)}
     return loaded.withColumns(positions).select(

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from skewlens.functions.arrays import array_sum
+from skewlens.functions.arrays import array_sum, merged_parts
 from pyspark.sql import types as T
 
 HIDDEN = (105, 80, 80, 80)
@@ -237,11 +237,8 @@ def run_epoch(spark: SparkSession, spec: NetworkSpec, rows: DataFrame, state: Tr
     try:
         parts = rows.select(features, label, split).mapInArrow(
             _epoch_function(spec, bc, epoch, features, label, split), EPOCH_SCHEMA)
-        agg = (parts.groupBy("chunk")
-               .agg(F.sum("n_train").alias("n_train"), F.sum("loss_sum").alias("loss_sum"),
-                    F.sum("n_val").alias("n_val"), F.sum("val_sum").alias("val_sum"),
-                    array_sum("values").alias("values"))
-               .orderBy("chunk").collect())
+        agg = merged_parts(parts, "chunk", {"n_train": F.sum, "loss_sum": F.sum, "n_val": F.sum, "val_sum": F.sum, "values": array_sum})
+        agg = sorted(agg.collect(), key=lambda r: r["chunk"])
     finally:
         bc.unpersist()
     n_train = agg[0]["n_train"]

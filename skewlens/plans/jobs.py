@@ -59,20 +59,21 @@ def site_similarity_job(spark: SparkSession, base_dir: str, out: str | None = No
     return pairs
 
 
-def playtime_prediction_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+def playtime_prediction_job(spark: SparkSession, base_dir: str, out: str | None = None, country: str | None = None,
+                            dateint: int | None = None) -> DataFrame:
     """Correlation matrix, encoders and scaler, training history, weights, test predictions and the error
-    report, written as tables.  Returns the test predictions."""
-    out = out or output_path(spark, "playtime_prediction", folder_tag(base_dir))
-    replace_table(pr.correlation_of(pr.loaded_features(spark, base_dir)), f"{out}/feature_correlation")
-    model = pr.trained_model(spark, base_dir)
+    report, written as tables, for one country or day if given.  Returns the test predictions."""
+    out = out or output_path(spark, "playtime_prediction", folder_tag(base_dir, country, dateint))
+    replace_table(pr.correlation_of(pr.loaded_features(spark, base_dir, country, dateint)), f"{out}/feature_correlation")
+    model = pr.trained_model(spark, base_dir, country=country, dateint=dateint)
     spark.createDataFrame(model.history, "epoch int, loss double, val_loss double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/loss_history")
     pr.save_model(spark, model, f"{out}/model")
-    test = pr.prepared_rows(spark, base_dir).where((F.col("split") == "test") & F.col("label").isNotNull())
+    test = pr.labelled_test_rows(spark, base_dir, country, dateint)
     scored = pr.score_rows(spark, model, test).select(*KEY, "label", "prediction")
     replace_table(scored, f"{out}/test_predictions", KEYS)
     scored = spark.read.parquet(f"{out}/test_predictions").select(*KEY, "label", "prediction")
-    baseline = pr.median_predictor_error(spark, base_dir).first()
+    baseline = pr.median_predictor_error(spark, base_dir, country, dateint).first()
     report = scored.agg(F.count(F.lit(1)).alias("n_test"),
                         F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae")).select(
         "n_test", "mae", F.lit(baseline["mae"]).cast("double").alias("median_mae"))

@@ -35,10 +35,10 @@ def loaded_features(spark: SparkSession, base_dir: str, country=None, dateint=No
     return fe.load_features(read_table(spark, base_dir, TITLE_FEATURES), country, dateint)
 
 
-def prepared_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct feature rows with label and split."""
-    rows = fe.distinct_rows(loaded_features(spark, base_dir))
-    return fe.split_assignment(fe.with_label(rows))
+def prepared_rows(spark: SparkSession, base_dir: str, country=None, dateint=None) -> DataFrame:
+    """Distinct feature rows with label and split, of one country or day if given; stored, as every fitting step reads them."""
+    rows = fe.distinct_rows(loaded_features(spark, base_dir, country, dateint))
+    return checkpointed(fe.split_assignment(fe.with_label(rows)))
 
 
 def prediction_features_load(spark: SparkSession, base_dir: str, country=None, dateint=None) -> DataFrame:
@@ -86,7 +86,7 @@ def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scaled_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature vectors scaled position by position to [0, 1] over all non-NULL rows."""
-    rows = fe.distinct_rows(loaded_features(spark, base_dir))
+    rows = checkpointed(fe.distinct_rows(loaded_features(spark, base_dir)))
     encoder = fe.fit_encoder(rows)
     vec = encoder.assemble(rows).where(F.col("features").isNotNull())
     return encoder.scale(vec).select(*KEY, "scaled")
@@ -98,33 +98,8 @@ def split_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def median_of(df: DataFrame, col: str) -> float | None:
-    """Exact median (mean of the two middle values for an even count) without gathering the column.
-
-    An approximate quantile brackets the middle ranks; only the values inside
-    the bracket are ordered exactly, and the bracket is widened until it
-    provably contains both middle ranks.
-    """
-    vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return None
-    k1, k2 = (n - 1) // 2, n // 2
-    accuracy = 100_000
-    slack = max(2 * n // accuracy, 1)
-    while True:
-        qlo = max(0.0, (k1 - slack) / n)
-        qhi = min(1.0, (k2 + slack + 1) / n)
-        lo, hi = vals.agg(F.percentile_approx("v", [qlo, qhi], accuracy)).first()[0]
-        below = vals.where(F.col("v") < F.lit(lo)).count()
-        inside = vals.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        n_inside = inside.count()
-        if below <= k1 and below + n_inside > k2:
-            w = Window.orderBy("v")
-            picked = (inside.withColumn("_r", F.row_number().over(w) - 1 + F.lit(below))
-                      .where(F.col("_r").isin(k1, k2)).select("v", "_r").collect())
-            got = {r["_r"]: r["v"] for r in picked}
-            return (got[k1] + got[k2]) / 2.0
-        slack *= 4
+    """Exact median (mean of the two middle values for an even count); tasks pass on one count per distinct value, not the rows."""
+    return df.agg(F.median(col)).first()[0]
 
 
 # --- the trained model ----------------------------------------------------------------------------
@@ -297,23 +272,23 @@ def input_fingerprint(rows: DataFrame) -> str:
     return ":".join(str(v) for v in rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
 
 
-def model_dir(spark: SparkSession, base_dir: str, fit_on: str, epochs: int, seed: int) -> str:
+def model_dir(spark: SparkSession, base_dir: str, fit_on: str, epochs: int, seed: int, country=None, dateint=None) -> str:
     """Where the model for the folder's present feature rows and these settings is kept."""
-    data = input_fingerprint(read_table(spark, base_dir, TITLE_FEATURES))
+    data = input_fingerprint(loaded_features(spark, base_dir, country, dateint))
     return output_path(spark, "models", folder_tag(base_dir, data, fit_on, epochs, seed))
 
 
 def trained_model(spark: SparkSession, base_dir: str, fit_on: str = "all", epochs: int = EPOCHS,
-                  seed: int = 7) -> TrainedModel:
-    """The network for ``base_dir`` and this configuration, trained once and then reloaded.
+                  seed: int = 7, country=None, dateint=None) -> TrainedModel:
+    """The network for ``base_dir`` (one country or day of it, if given) and this configuration, trained once and then reloaded.
 
     ``fit_on='all'`` fits the encoders and scaler on every row, as the
     original flow does; ``'train'`` fits them on training rows only.
     """
-    path = model_dir(spark, base_dir, fit_on, epochs, seed)
+    path = model_dir(spark, base_dir, fit_on, epochs, seed, country, dateint)
     if path_exists(spark, f"{path}/manifest/_SUCCESS"):
         return load_model(spark, path)
-    rows = prepared_rows(spark, base_dir)
+    rows = prepared_rows(spark, base_dir, country, dateint)
     fit_rows = rows if fit_on == "all" else rows.where(F.col("split") == "train")
     encoder = fe.fit_encoder(rows, fit_rows)
     model = fit_network(spark, rows, encoder, f"{path}/progress_state", epochs=epochs, seed=seed)
@@ -350,20 +325,23 @@ def score_rows(spark: SparkSession, model: TrainedModel, rows: DataFrame, use_be
     return vec.withColumn("prediction", nn.predict_column(spark, model.spec, params, "scaled"))
 
 
-def scored_test_rows(spark: SparkSession, base_dir: str, fit_on: str = "all", use_best: bool = False) -> DataFrame:
-    model = trained_model(spark, base_dir, fit_on=fit_on)
-    test = prepared_rows(spark, base_dir).where((F.col("split") == "test") & F.col("label").isNotNull())
-    return score_rows(spark, model, test, use_best).select(*KEY, "label", "prediction")
+def labelled_test_rows(spark: SparkSession, base_dir: str, country=None, dateint=None) -> DataFrame:
+    return prepared_rows(spark, base_dir, country, dateint).where((F.col("split") == "test") & F.col("label").isNotNull())
+
 
+def scored_test_rows(spark: SparkSession, base_dir: str, fit_on: str = "all", use_best: bool = False, country=None, dateint=None) -> DataFrame:
+    model = trained_model(spark, base_dir, fit_on=fit_on, country=country, dateint=dateint)
+    return score_rows(spark, model, labelled_test_rows(spark, base_dir, country, dateint), use_best).select(*KEY, "label", "prediction")
 
-def score_playtime(spark: SparkSession, base_dir: str, use_best: bool = False) -> DataFrame:
+
+def score_playtime(spark: SparkSession, base_dir: str, use_best: bool = False, country=None, dateint=None) -> DataFrame:
     """Held-out rows with their label and the network's prediction, by the last epoch's weights or the best one's."""
-    return scored_test_rows(spark, base_dir, use_best=use_best)
+    return scored_test_rows(spark, base_dir, use_best=use_best, country=country, dateint=dateint)
 
 
-def median_predictor_error(spark: SparkSession, base_dir: str) -> DataFrame:
+def median_predictor_error(spark: SparkSession, base_dir: str, country=None, dateint=None) -> DataFrame:
     """Test error when every prediction is the median training label."""
-    rows = prepared_rows(spark, base_dir).where(F.col("label").isNotNull())
+    rows = prepared_rows(spark, base_dir, country, dateint).where(F.col("label").isNotNull())
     train = rows.where(F.col("split") == "train")
     med = median_of(train, "label")
     test = rows.where(F.col("split") == "test")
@@ -372,10 +350,10 @@ def median_predictor_error(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.lit(med).cast("double").alias("median"), "mae"))
 
 
-def test_mean_absolute_error(spark: SparkSession, base_dir: str) -> DataFrame:
+def test_mean_absolute_error(spark: SparkSession, base_dir: str, country=None, dateint=None) -> DataFrame:
     """The network's test error beside the median predictor's."""
-    scored = scored_test_rows(spark, base_dir)
-    base = median_predictor_error(spark, base_dir).first()
+    scored = scored_test_rows(spark, base_dir, country=country, dateint=dateint)
+    base = median_predictor_error(spark, base_dir, country, dateint).first()
     return (scored.agg(F.count(F.lit(1)).alias("n_test"),
                        F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"))
             .select("n_test", "mae", F.lit(base["mae"]).cast("double").alias("median_mae")))
@@ -383,9 +361,10 @@ def test_mean_absolute_error(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prediction_sample(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` test rows in key order, numbered from 1, with label and prediction."""
-    first = scored_test_rows(spark, base_dir).orderBy(*KEY).limit(n)
+    model = trained_model(spark, base_dir)
+    first = fe.complete_rows(labelled_test_rows(spark, base_dir)).orderBy(*KEY).limit(n)
     w = Window.orderBy(*KEY)
-    return first.select(F.row_number().over(w).cast("int").alias("row_number"), *KEY, "label", "prediction")
+    return score_rows(spark, model, first).select(F.row_number().over(w).cast("int").alias("row_number"), *KEY, "label", "prediction")
 
 
 def train_only_fit_prediction(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,9 +80,8 @@ def sites_missing_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered site ranks checked against the minutes they claim to order."""
     rows = (read_table(spark, base_dir, SITE_PLAYTIME)
-            .where(F.col("steering_site_name").isNotNull() & F.col("playtime_minutes_steered").isNotNull())
-            .distinct())
+            .where(F.col("steering_site_name").isNotNull() & F.col("playtime_minutes_steered").isNotNull()))
     max_rank = rows.agg(F.max("rank_by_playtime_minutes_steered")).first()[0] or 1
-    return q.rank_consistency(rows, ["steering_site_name", "country_iso_code", "country_dateint"],
+    return q.rank_consistency(rows.distinct(), ["steering_site_name", "country_iso_code", "country_dateint"],
                               "rank_by_playtime_minutes_steered", "playtime_minutes_steered", "title_id",
                               max_rank)

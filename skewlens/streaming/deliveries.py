@@ -200,7 +200,7 @@ def read_share_table(spark: SparkSession, out: str) -> DataFrame:
 
 def skew_vs_benchmark(site: DataFrame, region: DataFrame, alpha: float = 0.99) -> DataFrame:
     """Skew of every site against its snapshot's benchmark, for the snapshots present in ``site``."""
-    shares = sh.title_shares(sh.share_table(site, region))
+    shares = checkpointed(sh.snapshot_title_shares(site, region))
     anchors = (shares.where(F.col(sh.SITE) == F.lit(sh.BENCHMARK))
                .select(*SNAPSHOT, F.col(sh.SITE).alias("site_p")).distinct())
     pairs = dv.pair_divergence(shares, SNAPSHOT, sh.SITE, sh.TITLE, "share", alpha, ("skew",), anchors)

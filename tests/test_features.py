@@ -93,3 +93,12 @@ def test_exact_median(spark):
     big = spark.range(0, 20001).select((F.col("id") * 7 % 20001).cast("double").alias("v"))
     assert pr.median_of(big, "v") == 10000.0
     assert math.isclose(pr.median_of(big.where("v < 20000"), "v"), 9999.5)
+
+
+def test_ranges_equal_those_of_the_built_vectors(spark, sf0001):
+    rows = pr.prepared_rows(spark, sf0001, dateint=20260914)
+    for part in (rows, rows.where("genre IS NOT NULL").limit(1), rows.limit(0)):
+        encoder = fe.fit_encoder(part)
+        vectors = [r.features for r in encoder.assemble(part).collect() if r.features]
+        places = list(zip(*vectors)) or [(0.0,)] * encoder.width
+        assert encoder.lo == [min(p) for p in places] and encoder.hi == [max(p) for p in places]
