@@ -68,6 +68,7 @@ def initial_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFram
 
 
 BROADCAST_CENTRE_ROWS = 200_000
+POINT_BLOCKS = 64
 #: A centre whose coordinates change by less than this share has not moved: sums of doubles differ that much by their order.
 SAME_CENTRE = 1e-12
 
@@ -77,15 +78,20 @@ def assign(points: DataFrame, centres: DataFrame, group: Sequence[str], broadcas
 
     With ``broadcast`` the centres (one small array per group) are shipped to
     every task, so the points are never shuffled; callers set it only after
-    checking that groups × k is below :data:`BROADCAST_CENTRE_ROWS`.
+    checking that groups × k is below :data:`BROADCAST_CENTRE_ROWS`.  Otherwise
+    each group's points are spread over :data:`POINT_BLOCKS` blocks, to each of
+    which its centres are copied.
     """
     group = list(group)
     packed = centres.groupBy(*group).agg(F.collect_list(F.struct("cluster", "_c")).alias("_cs"))
     if broadcast:
-        packed = F.broadcast(packed)
+        packed, spread, by = F.broadcast(packed), points, group
+    else:
+        packed = packed.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(POINT_BLOCKS - 1))))
+        spread, by = points.withColumn("_block", F.pmod(F.hash("_x"), F.lit(POINT_BLOCKS))), [*group, "_block"]
     best = F.array_min(F.transform("_cs", lambda c: F.struct(_sq_distance(c["_c"], F.col("_x")).alias("d"),
                                                             c["cluster"].alias("cluster"))))
-    return (points.join(packed, group).withColumn("_best", best)
+    return (spread.join(packed, by).withColumn("_best", best)
             .select(*[c for c in points.columns], F.col("_best.cluster").alias("cluster"),
                     F.col("_best.d").alias("_d")))
 

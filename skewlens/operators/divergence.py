@@ -32,19 +32,9 @@ from pyspark.sql import functions as F
 from skewlens.functions.scalar import mix, safe_ratio, skew_bound
 
 MEASURES = ("skew", "kl", "kl_strict")
-BROADCAST_ENTITY_ROWS = 1_000_000
+#: Keys held by more entities than this are split; their list is broadcast up to the second number of rows.
 HOT_ITEM_ENTITIES = 2_000
-HOT_ITEM_BLOCKS = 16
-
-
-def _grid_side(stats_side: DataFrame, n_rows: int) -> DataFrame:
-    """The second side of a pair grid, broadcast when its row count is under the limit.
-
-    A broadcast grid join is produced by the first side's partitions in
-    parallel, so a snapshot with many entities does not put its whole n² grid
-    on the one task that a join keyed by snapshot would give it.
-    """
-    return F.broadcast(stats_side) if n_rows <= BROADCAST_ENTITY_ROWS else stats_side
+BROADCAST_HOT_ROWS = 100_000
 
 
 def entity_stats(shares: DataFrame, keys: Sequence[str], entity: str, share: str) -> DataFrame:
@@ -56,41 +46,42 @@ def entity_stats(shares: DataFrame, keys: Sequence[str], entity: str, share: str
         F.bool_or(s.isNull()).alias("has_null"))
 
 
-def salt_hot_items(p: DataFrame, q: DataFrame, join_keys: Sequence[str], p_entity: str,
-                   hot_entities: int | None = None, blocks: int | None = None):
-    """Split the join of items held by very many entities over several tasks.
+def salt_hot_items(p: DataFrame, q: DataFrame, join_keys: Sequence[str], p_entity: str, hot_entities: int | None = None):
+    """Split the join of keys held by very many entities over several tasks.
 
-    An item held by n entities joins n × n rows under one key.  For items
-    held by more than ``hot_entities`` entities of their group, the first
-    side is spread over ``blocks`` blocks by a hash of its entity and the
-    second side is copied into every block.  When no item is that hot (the
-    usual case, found by one aggregate) nothing changes; otherwise the hot
-    keys, counted first, are broadcast when few enough.  Returns both sides
-    and the extra join keys.
+    A key held by n entities joins n x n rows.  Its first side is spread over
+    n / ``hot_entities`` blocks by a hash of the entity and its second side is
+    copied into every block, so a task gets about n x ``hot_entities`` rows
+    however large n is.  Only keys above ``hot_entities`` are listed; without
+    any (found by one aggregate) nothing changes.  Returns both sides and the
+    extra join keys.
     """
     hot_entities = HOT_ITEM_ENTITIES if hot_entities is None else hot_entities
-    blocks = HOT_ITEM_BLOCKS if blocks is None else blocks
     join_keys = list(join_keys)
-    hot = (q.groupBy(*join_keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > F.lit(hot_entities)).select(*join_keys, F.lit(True).alias("_hot")))
+    hot = (q.groupBy(*join_keys).agg(F.ceil(F.count(F.lit(1)) / hot_entities).alias("_blocks"))
+           .where(F.col("_blocks") > 1))
     n_hot = hot.count()
     if n_hot == 0:
         return p, q, []
-    if n_hot <= BROADCAST_ENTITY_ROWS:
+    if n_hot <= BROADCAST_HOT_ROWS:
         hot = F.broadcast(hot)
-    p = p.join(hot, join_keys, "left").withColumn(
-        "_block", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(p_entity)), F.lit(blocks))).otherwise(F.lit(0)))
-    q = q.join(hot, join_keys, "left").withColumn(
-        "_block", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(blocks - 1)))
-                            .otherwise(F.array(F.lit(0)))))
-    return p.drop("_hot"), q.drop("_hot"), ["_block"]
+    blocks = F.coalesce("_blocks", F.lit(1))
+    p = p.join(hot, join_keys, "left").withColumn("_block", F.pmod(F.xxhash64(F.col(p_entity)), blocks))
+    q = q.join(hot, join_keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return p.drop("_blocks"), q.drop("_blocks"), ["_block"]
+
+
+def all_pairs(p: DataFrame, q: DataFrame, keys: Sequence[str], p_entity: str) -> DataFrame:
+    """All pairs of rows within each group; a group with very many entities is split over tasks."""
+    p, q, extra = salt_hot_items(p, q, keys, p_entity)
+    return p.join(q, [*keys, *extra]).drop(*extra)
 
 
 def _common_terms(p: DataFrame, q: DataFrame, join_keys: Sequence[str], pair_keys: Sequence[str],
-                  alpha: float, all_pairs: bool) -> DataFrame:
+                  alpha: float, salted: bool) -> DataFrame:
     """Sums over the items that both sides have; only when all pairs are formed can an item join n x n rows and need salting."""
     pc, qc = F.col("_p"), F.col("_q")
-    p, q, extra = salt_hot_items(p, q, join_keys, pair_keys[-2]) if all_pairs else (p, q, [])
+    p, q, extra = salt_hot_items(p, q, join_keys, pair_keys[-2]) if salted else (p, q, [])
     return (p.join(q, [*join_keys, *extra])
             .groupBy(*pair_keys)
             .agg(F.count(F.lit(1)).alias("n_common"),
@@ -154,8 +145,8 @@ def pair_divergence(shares: DataFrame, keys: Sequence[str], entity: str, item: s
                            F.col("n_pos").alias("n_pos_q"), F.col("has_null").alias("null_q"))
 
     pair_keys = [*keys, p_name, q_name]
-    common = _common_terms(p, q, [*keys, item], pair_keys, alpha, all_pairs=anchors is None)
-    grid = p_stats.join(_grid_side(q_stats, stats.count()), keys)
+    common = _common_terms(p, q, [*keys, item], pair_keys, alpha, salted=anchors is None)
+    grid = all_pairs(p_stats, q_stats, keys, p_name) if anchors is None else q_stats.join(p_stats, keys)
     return _finish(grid, common, pair_keys, alpha, measures)
 
 
@@ -176,7 +167,7 @@ def listed_pair_divergence(shares: DataFrame, pairs: DataFrame, keys: Sequence[s
          .join(pairs, [*keys, p_name]))
     q = pos.select(*keys, item, F.col(entity).alias(q_name), F.col(share).alias("_q"))
     pair_keys = [*keys, p_name, q_name]
-    common = _common_terms(p, q, [*keys, q_name, item], pair_keys, alpha, all_pairs=False)
+    common = _common_terms(p, q, [*keys, q_name, item], pair_keys, alpha, salted=False)
 
     p_stats = stats.select(*keys, F.col(entity).alias(p_name), F.col("mass").alias("mass_p"),
                            F.col("n_pos").alias("n_pos_p"), F.col("has_null").alias("null_p"))
@@ -190,8 +181,7 @@ def pair_grid(entities: DataFrame, keys: Sequence[str], entity: str,
               p_name: str = "site_p", q_name: str = "site_q") -> DataFrame:
     """Every ordered pair of distinct entities within each group, diagonal included (n² rows per group)."""
     e = entities.select(*keys, entity).distinct()
-    q = _grid_side(e.select(*keys, F.col(entity).alias(q_name)), e.count())
-    return e.select(*keys, F.col(entity).alias(p_name)).join(q, list(keys))
+    return all_pairs(e.select(*keys, F.col(entity).alias(p_name)), e.select(*keys, F.col(entity).alias(q_name)), keys, p_name)
 
 
 def aligned_pair_shares(shares: DataFrame, item: str, entity: str, share: str, p_entity: str,
@@ -244,8 +234,9 @@ def pair_item_ratios(shares: DataFrame, keys: Sequence[str], entity: str, item:
     ps = F.when(F.col("_ph").isNull(), F.lit(0.0)).otherwise(F.col("_p"))
     qs = F.when(F.col("_qh").isNull(), F.lit(0.0)).otherwise(F.col("_q"))
     pos = shares.where(F.col(share) > 0).select(*keys, entity, item, share)
-    mins = (pos.select(*keys, item, F.col(entity).alias(p_name), F.col(share).alias("_mp"))
-            .join(pos.select(*keys, item, F.col(entity).alias(q_name), F.col(share).alias("_mq")), [*keys, item])
+    p_pos, q_pos, extra = salt_hot_items(pos.select(*keys, item, F.col(entity).alias(p_name), F.col(share).alias("_mp")),
+                                         pos.select(*keys, item, F.col(entity).alias(q_name), F.col(share).alias("_mq")), [*keys, item], p_name)
+    mins = (p_pos.join(q_pos, [*keys, item, *extra])
             .groupBy(*keys, p_name, q_name).agg(F.min(F.col("_mp") / F.col("_mq")).alias("_min_ratio")))
     df = df.select(*keys, p_name, q_name, item, safe_ratio(ps, qs).alias("ratio")).join(mins, [*keys, p_name, q_name], "left")
     return replace_zeroes(df, "ratio", [*keys, p_name, q_name], group_min="_min_ratio").drop("_min_ratio")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewlens.functions.scalar import skew_bound, unit_hash
+from skewlens.operators.divergence import all_pairs, salt_hot_items
+from skewlens.session import checkpointed
 
 HLL_LG_K = 14
 
@@ -60,21 +62,22 @@ def sampled_pair_skew(shares: DataFrame, keys: Sequence[str], entity: str, item:
     Every entity keeps the same items (those whose seeded hash falls below
     ``rate``), so the weighted mean is estimated on the sample with a ratio
     estimator, Q (A·g(0) + C) / A, where A is q's weighted sampled mass and C
-    the correction summed over the sampled items both sides hold.  Items with
-    at least ``heavy`` share at some entity of the group are always kept
-    (weight 1); the others are kept with probability ``rate`` and weighted
-    1 / rate.  The join that dominates exact all-pairs work shrinks by about
-    rate².  ``rate = 1`` gives the exact values; a second side with no
-    sampled item gets Q·g(0).
+    the correction summed over the sampled items both sides hold.  The few items
+    whose share, averaged over the group's entities, reaches ``heavy`` are
+    always kept (weight 1); the others are kept with probability ``rate`` and
+    weighted 1 / rate, and so is their part of the join that dominates exact
+    all-pairs work.  ``rate = 1`` gives the exact values; a second side with
+    no sampled item gets Q·g(0).
     """
     keys = list(keys)
     bound = skew_bound(alpha)
     s = F.col(share)
-    hot = (shares.groupBy(*keys, item).agg(F.max(s).alias("_top"))
-           .where(F.col("_top") >= F.lit(heavy)).select(*keys, item, F.lit(True).alias("_hot")))
-    marked = (shares.join(hot, [*keys, item], "left")
-              .withColumn("_w", F.when(F.col("_hot").isNotNull(), F.lit(1.0))
-                          .when(unit_hash(F.lit(seed), F.col(item)) < F.lit(rate), F.lit(1.0 / rate))))
+    per_item = shares.groupBy(*keys, item).agg(F.sum(s).alias("_item"))
+    hot = (per_item.join(per_item.groupBy(*keys).agg(F.sum("_item").alias("_all")), keys)
+           .where(F.col("_item") >= F.lit(heavy) * F.col("_all")).select(*keys, item, F.lit(True).alias("_hot")))
+    marked = checkpointed(shares.join(hot, [*keys, item], "left")
+                          .withColumn("_w", F.when(F.col("_hot").isNotNull(), F.lit(1.0))
+                                      .when(unit_hash(F.lit(seed), F.col(item)) < F.lit(rate), F.lit(1.0 / rate))))
     stats = marked.groupBy(*keys, entity).agg(
         F.coalesce(F.sum(F.when(s > 0, s)), F.lit(0.0)).alias("mass"),
         F.coalesce(F.sum(F.when(s > 0, s * F.col("_w"))), F.lit(0.0)).alias("sampled_mass"),
@@ -84,12 +87,13 @@ def sampled_pair_skew(shares: DataFrame, keys: Sequence[str], entity: str, item:
     q = sample.select(*keys, item, F.col(entity).alias(q_name), F.col(share).alias("_q"), "_w")
     pc, qc = F.col("_p"), F.col("_q")
     g = -F.log(F.lit(alpha) * pc / qc + F.lit(1.0 - alpha))
-    common = (p.join(q, [*keys, item]).groupBy(*keys, p_name, q_name)
+    p, q, extra = salt_hot_items(p, q, [*keys, item], p_name)
+    common = (p.join(q, [*keys, item, *extra]).groupBy(*keys, p_name, q_name)
               .agg(F.sum(F.col("_w") * qc * (g - F.lit(bound))).alias("_c")))
     ps = stats.select(*keys, F.col(entity).alias(p_name), F.col("has_null").alias("_np"))
     qs = stats.select(*keys, F.col(entity).alias(q_name), F.col("mass").alias("_mq"),
                       F.col("sampled_mass").alias("_aq"), F.col("has_null").alias("_nq"))
-    grid = ps.join(qs, keys).join(common, [*keys, p_name, q_name], "left")
+    grid = all_pairs(ps, qs, keys, p_name).join(common, [*keys, p_name, q_name], "left")
     correction = F.when(F.col("_aq") > 0, F.col("_mq") * F.coalesce(F.col("_c"), F.lit(0.0)) / F.col("_aq")) \
         .otherwise(F.lit(0.0))
     est = F.col("_mq") * F.lit(bound) + correction
@@ -114,14 +118,16 @@ def minhash_candidates(df: DataFrame, keys: Sequence[str], entity: str, item: st
     sig = (df.where(F.col(entity).isNotNull() & F.col(item).isNotNull())
            .groupBy(*keys, entity)
            .agg(F.array(*[F.min(F.xxhash64(F.lit(seed), F.lit(i), F.col(item))) for i in range(n)]).alias("_sig")))
-    banded = sig.select(*keys, entity, "_sig", F.posexplode(F.transform(
+    sig = checkpointed(sig)
+    banded = sig.select(*keys, F.col(entity).alias(p_name), F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)))).alias("_band", "_bucket"))
-    a = banded.select(*keys, "_band", "_bucket", F.col(entity).alias(p_name), F.col("_sig").alias("_sp"))
-    b = banded.select(*keys, "_band", "_bucket", F.col(entity).alias(q_name), F.col("_sig").alias("_sq"))
-    pairs = (a.join(b, [*keys, "_band", "_bucket"]).where(F.col(p_name) < F.col(q_name))
-             .groupBy(*keys, p_name, q_name)
-             .agg(F.count(F.lit(1)).alias("bands_matched"), F.first("_sp").alias("_sp"), F.first("_sq").alias("_sq")))
+    bucket = [*keys, "_band", "_bucket"]
+    a, b, extra = salt_hot_items(banded, banded.withColumnRenamed(p_name, q_name), bucket, p_name)
+    pairs = (a.join(b, [*bucket, *extra]).where(F.col(p_name) < F.col(q_name))
+             .groupBy(*keys, p_name, q_name).agg(F.count(F.lit(1)).alias("bands_matched"))
+             .join(sig.select(*keys, F.col(entity).alias(p_name), F.col("_sig").alias("_sp")), [*keys, p_name])
+             .join(sig.select(*keys, F.col(entity).alias(q_name), F.col("_sig").alias("_sq")), [*keys, q_name]))
     same = F.aggregate(F.zip_with("_sp", "_sq", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0),
                        lambda acc, v: acc + v)
     return pairs.select(*keys, p_name, q_name, "bands_matched",

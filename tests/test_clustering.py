@@ -116,3 +116,10 @@ def test_rounding_noise_is_no_movement(spark):
     row = spark.sql("SELECT 0.1D + 0.2D AS a, 0.3D AS b, 0.3000001D AS c, 0D AS z").select(
         cl._differ(F.col("a"), F.col("b")), cl._differ(F.col("a"), F.col("c")), cl._differ(F.col("z"), F.col("z"))).first()
     assert tuple(row) == (False, True, False)
+
+
+def test_centres_reach_every_block_of_points(spark):
+    points = spark.range(500).select(F.lit("g").alias("g"), F.array(F.col("id").cast("double")).alias("_x"))
+    centres = spark.createDataFrame([("g", 0, [100.0]), ("g", 1, [400.0])], "g string, cluster int, _c array<double>")
+    near, split = (cl.assign(points, centres, ["g"], broadcast).select("_x", "cluster") for broadcast in (True, False))
+    assert split.count() == 500 and near.exceptAll(split).count() == 0

@@ -148,12 +148,11 @@ def test_scalar_rules(spark):
 def test_salting_hot_titles_keeps_results(spark, monkeypatch):
     before = {(r.site_p, r.site_q): (r.skew, r.kl) for r in _pairs(spark).collect()}
     monkeypatch.setattr(dv, "HOT_ITEM_ENTITIES", 1)
-    monkeypatch.setattr(dv, "HOT_ITEM_BLOCKS", 3)
     p, q, extra = dv.salt_hot_items(
         spark.createDataFrame([("k", 1, "A", 0.5), ("k", 1, "B", 0.5)], "g string, t int, site_p string, _p double"),
         spark.createDataFrame([("k", 1, "A", 0.5), ("k", 1, "B", 0.5)], "g string, t int, site_q string, _q double"),
-        ["g", "t"], "site_p", hot_entities=1, blocks=3)
-    assert extra == ["_block"] and q.count() == 6 and p.join(q, ["g", "t", "_block"]).count() == 4
+        ["g", "t"], "site_p", hot_entities=1)
+    assert extra == ["_block"] and q.count() == 4 and p.join(q, ["g", "t", "_block"]).count() == 4
     site, region = _tables(spark)
     shares = sh.snapshot_title_shares(site, region)
     pairs = dv.pair_divergence(shares, KEYS, sh.SITE, sh.TITLE, "share", 0.99, ("skew", "kl"))
