@@ -44,11 +44,12 @@ class ByteBpe:
             import regex
 
             self.encode, pattern = self._words, r"[^ ]+ "
-            # white space only for Python, and unassigned characters that the library takes for letters
-            self.odd = re.compile("[\x1c-\x1f\u0558\u058b\u058c]")
+            self.odd = re.compile("[\x1c-\x1f]")  # white space only for Python
             self.cut = regex.compile(before["pretokenizers"][0]["pattern"]["Regex"])
+            self.letters_stay = r"[\p{L}]+" in self.cut.pattern  # then a word of letters alone is one piece
         if self.encode != self._library_ids:
             self.fast, self.id_of = self._merger(model, pattern)
+            self.id_list = self.id_of.tolist()  # quicker than the array for a few ids
             self.seen = Remembered(self._word_ids, 1_000_000)
 
     def ids(self, text: str) -> bytes:
@@ -79,8 +80,10 @@ class ByteBpe:
         return self.id_of[self.fast.encode_to_numpy(text, disallowed_special=())].tobytes()
 
     def _word_ids(self, word: str) -> bytes:
-        pieces = " ".join(self.cut.findall(word)) + " "
-        return self.id_of[self.fast.encode_ordinary(pieces)].tobytes()
+        if not word.isascii() and not word.isalpha() and "Cn" in map(unicodedata.category, word):
+            return self._library_ids(word)  # the library may know a character that Python's tables lack
+        pieces = word if self.letters_stay and word.isalpha() else " ".join(self.cut.findall(word))
+        return array("I", map(self.id_list.__getitem__, self.fast.encode_ordinary(pieces + " "))).tobytes()
 
     def _words(self, text: str) -> bytes:
         """Lower-case words without white space; a sigma is lowered alike everywhere."""
