@@ -1,11 +1,12 @@
 """URL filters: stated rules, and for all other pages the verdict of a tree of path templates.
 
-The tree has a branch per host and path segment.  Where a branch has many
-children that hardly repeat, such as article numbers, they become one
-wildcard.  Pages that a stated rule decides are the labelled examples: a
-template's purity is the smoothed share of blocked ones among them.  Branches
-of a host whose share does not differ from the host's own by more than chance
-are merged and pool their examples.
+The tree has a branch per host and path segment.  Children of a branch that
+stand for single pages, such as article numbers, become one wildcard.  Which
+do is decided from the distinct children, so it does not matter how often a
+page was fetched.  Pages that a stated rule decides are the labelled examples,
+each address once: a template's purity is the smoothed share of blocked ones
+among them.  Branches of a host whose share does not differ from the host's
+own by more than chance are merged and pool their examples.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from skewlens.llm.documents import ASCII_LOWER, ASCII_UPPER, stored
 #: (host and path, verdict); a rule holds for its host and all subdomains where the path starts like its own.
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 DEPTH = 3
+#: So many distinct numbers or titles below the same branch of all hosts vary; so do so many names below one host's branch.
+VALUES, NAMES = 10, 50
+#: Segments of so many words and numbers are titles or keys, not names of sections.
+TITLE_PARTS = 4
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -43,43 +48,70 @@ def judge(pages: DataFrame, rules=RULES, block_above: float = 0.5) -> DataFrame:
     parts = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("rule", stated_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*(F.lit(x) for rule in rules for x in rule))
-    segments = F.split("path", "/")
-    ruled = ruled.withColumn("stated", verdicts[F.col("rule")]).select("*", *(F.coalesce(F.get(segments, F.lit(i + 1)), F.lit("")).alias(f"s{i}") for i in range(DEPTH)))
-    keys = ["host", *(f"s{i}" for i in range(DEPTH))]
-    purity = template_purity(ruled, keys)
-    judged = ruled.join(purity, keys, "left")
+    ruled = ruled.withColumn("stated", verdicts[F.col("rule")])
+    judged = ruled.join(template_purity(ruled), ["host", "path"], "left")
     return judged.select("page_id", "host", "path", "rule",
                          F.coalesce("stated", F.when(F.col("purity") > block_above, "block").otherwise("allow")).alias("verdict"), "purity")
 
 
-def template_purity(pages: DataFrame, keys: list[str], fewest_children: int = 10, weight: float = 5.0) -> DataFrame:
-    """The share of blocked examples expected below each distinct path, by its template.
+def templates(paths: DataFrame) -> DataFrame:
+    """``paths``, distinct by host and path, with their ``template``: the path with ``*`` for segments that vary.
+
+    Numbers in the same surrounding text, and titles, are counted over all
+    hosts, so hosts with few pages get the templates of the others.  Names are
+    counted per host, as those of sections also differ between hosts.
+    """
+    segments = F.split(F.expr("trim(TRAILING '/' FROM path)"), "/")
+    level = stored(paths.select("*", F.slice(segments, 2, DEPTH).alias("segments"), F.lit("").alias("template")))
+    finished = []
+    for i in range(level.agg(F.max(F.size("segments"))).first()[0] or 0):
+        finished.append(level.where(F.size("segments") == i))
+        deeper = level.where(F.size("segments") > i).withColumn("segment", F.col("segments")[i]).withColumn("form", _form(F.col("segment")))
+        deeper = _mark_varying(deeper, F.col("form").isNotNull(), ["template", "form"], VALUES, "value")
+        deeper = _mark_varying(deeper, F.col("value").isNull(), ["host", "template"], NAMES, "name")
+        segment = F.when(F.coalesce("value", "name", F.lit(False)), "*").otherwise(F.col("segment"))
+        level = stored(deeper.select(*paths.columns, "segments", F.concat("template", F.lit("/"), segment).alias("template")))
+    for rows in finished:
+        level = level.union(rows)
+    return level.drop("segments")
+
+
+def _form(segment: Column) -> Column:
+    """What segments that differ in their numbers share, one form for all titles, and null for names."""
+    plain = F.regexp_replace(segment, "(%[0-9A-Fa-f]{2})+", "x")
+    return (F.when(F.regexp_count(plain, F.lit(r"\p{L}+|[0-9]+")) >= TITLE_PARTS, "title")
+            .when(plain.rlike("[0-9]"), F.regexp_replace(plain, "[0-9]+", "0")))
+
+
+def _mark_varying(rows: DataFrame, among: Column, keys: list[str], fewest: int, mark: str, spread: int = 16) -> DataFrame:
+    """Sets ``mark`` on the rows ``among`` which ``keys`` have ``fewest`` distinct segments; large keys are spread over tasks."""
+    varying = rows.where(among).select(*keys, "segment").distinct().groupBy(*keys).count().where(F.col("count") >= fewest)
+    varying = varying.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part"), F.lit(True).alias(mark))
+    part = F.when(among, F.pmod(F.hash("host", "path"), F.lit(spread)))
+    return rows.withColumn("part", part).join(varying, [*keys, "part"], "left").drop("part")
+
+
+def template_purity(pages: DataFrame, weight: float = 5.0) -> DataFrame:
+    """The share of blocked examples expected at each distinct host and path, by its template.
 
     ``stated`` is block, allow or null.  A template's own examples on a host are
     smoothed, with ``weight`` examples' worth, towards those of the same
     template on all hosts, and these towards the share among all examples.
     """
-    host, *levels = keys
-    tree = stored(pages.groupBy(*keys).agg(F.count("*").alias("pages"), F.count("stated").alias("n"), F.count_if(F.col("stated") == "block").alias("blocked")))
-    named = tree
-    for i, level in enumerate(levels):
-        above = [host, *(f"t{j}" for j in range(i))]
-        children = (named.groupBy(*above, level).agg(F.sum("pages").alias("pages"))
-                    .groupBy(*above).agg(((F.count("*") >= fewest_children) & (F.sum("pages") < 3 * F.count("*"))).alias("varies")))
-        named = named.join(children, above).withColumn(f"t{i}", F.when(F.col("varies"), "*").otherwise(F.col(level))).drop("varies")
-    template = [f"t{i}" for i in range(len(levels))]
-    named = stored(named)
+    examples = pages.select("host", "path", F.col("stated").isNotNull().cast("long").alias("n"),
+                            F.coalesce(F.col("stated") == "block", F.lit(False)).cast("long").alias("blocked")).distinct()
+    named = stored(templates(examples))
     rate = lambda prior: (F.col("blocked") + weight * prior) / (F.col("n") + weight)
     totals = [F.sum("n").alias("n"), F.sum("blocked").alias("blocked")]
     overall = named.agg(*totals).select(((F.col("blocked") + 1) / (F.col("n") + 2)).alias("overall"))
-    everywhere = named.groupBy(*template).agg(*totals).join(F.broadcast(overall)).select(*template, rate(F.col("overall")).alias("everywhere"))
-    own = named.groupBy(host, *template).agg(*totals)
-    hosts = named.groupBy(host).agg(F.sum("n").alias("host_n"), F.sum("blocked").alias("host_blocked"))
+    everywhere = named.groupBy("template").agg(*totals).join(F.broadcast(overall)).select("template", rate(F.col("overall")).alias("everywhere"))
+    own = named.groupBy("host", "template").agg(*totals)
+    hosts = named.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("blocked").alias("host_blocked"))
     share = F.col("host_blocked") / F.greatest("host_n", F.lit(1))
     alike = F.abs(F.col("blocked") - F.col("n") * share) <= 2 * F.sqrt(F.col("n") * share * (1 - share)) + 0.5
-    branches = own.join(hosts, host).withColumn("merged", alike & (F.col("n") > 0))
-    pooled = branches.where("merged").groupBy(host).agg(F.sum("n").alias("pool_n"), F.sum("blocked").alias("pool_blocked"))
-    branches = (branches.join(pooled, host, "left").withColumn("n", F.when(F.col("merged"), F.col("pool_n")).otherwise(F.col("n")))
+    branches = own.join(hosts, "host").withColumn("merged", alike & (F.col("n") > 0))
+    pooled = branches.where("merged").groupBy("host").agg(F.sum("n").alias("pool_n"), F.sum("blocked").alias("pool_blocked"))
+    branches = (branches.join(pooled, "host", "left").withColumn("n", F.when(F.col("merged"), F.col("pool_n")).otherwise(F.col("n")))
                 .withColumn("blocked", F.when(F.col("merged"), F.col("pool_blocked")).otherwise(F.col("blocked"))))
-    scored = branches.join(everywhere, template).select(host, *template, rate(F.col("everywhere")).alias("purity"))
-    return named.join(scored, [host, *template]).select(*keys, "purity")
+    scored = branches.join(everywhere, "template").select("host", "template", rate(F.col("everywhere")).alias("purity"))
+    return named.join(scored, ["host", "template"]).select("host", "path", "purity")

@@ -38,3 +38,25 @@ def test_templates_learn_from_ruled_pages(spark):
     verdicts = {urls[r["page_id"]]: r["verdict"] for r in rows(url_templates.judge(pages, rules))}
     assert len(verdicts) == len(urls)
     assert all(v == ("block" if "/ads/" in u else "allow") for u, v in verdicts.items())
+
+
+def test_pages_fetched_again_change_nothing(spark):
+    rules = [("good.net/news/", "allow"), ("bad.net/ads/", "block")]
+    urls = [f"http://{h}.net/{s}/{i}" for h, s in (("good", "news"), ("bad", "ads")) for i in range(40)]
+    urls += [f"http://other.net/{s}/{i}" for s in ("news", "ads") for i in range(100, 130)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    once, more = url_templates.judge(pages, rules), url_templates.judge(pages.union(pages).union(pages), rules)
+    judged = {r["page_id"]: (r["verdict"], r["purity"]) for r in rows(once)}
+    assert all(judged[i][0] == ("block" if "/ads/" in u else "allow") for i, u in enumerate(urls))
+    assert {r["page_id"]: (r["verdict"], r["purity"]) for r in rows(more)} == judged
+
+
+def test_varying_segments(spark):
+    """Numbers and titles vary on small hosts too; a dozen sections keep their names, many users do not."""
+    expected = {(f"h{i}.net", f"/news/{i}.html"): "/news/*" for i in range(12)}
+    expected |= {(f"h{i}.net", f"/blog/how-we-made-{'abcdefghijkl'[i]}"): "/blog/*" for i in range(12)}
+    expected |= {("h0.net", f"/{'abcdefghijkl'[i]}-section/"): f"/{'abcdefghijkl'[i]}-section" for i in range(12)}
+    expected |= {("users.net", f"/{a}{b}/photos"): "/*/photos" for a in "abcdefgh" for b in "abcdefgh"}
+    expected |= {("h1.net", ""): "", ("h2.net", "/"): "", ("h3.net", "/v1/x"): "/v1/x", ("h3.net", "/v2/x"): "/v2/x"}
+    found = rows(url_templates.templates(spark.createDataFrame(list(expected), "host string, path string")))
+    assert {(r["host"], r["path"]): r["template"] for r in found} == expected
