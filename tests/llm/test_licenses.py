@@ -18,10 +18,10 @@ def brute_force(text):
     best, more = 0.0, set()
     for start in range(0, max(1, len(found)), 32):
         block = set(found[start:start + 64])
-        for label, notice in licenses.NOTICES:
+        for label, notice, named in licenses.NOTICES:
             own = set(licenses._words(notice))
             share = len(own & block) / len(own)
-            if share >= 0.8:
+            if share >= 0.8 and re.search(f" ({named}) ", f" {' '.join(found[start:start + 64])} "):
                 best, more = max(best, share), more | {label}
     return (len(found), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels)),
             ",".join(sorted(labels | more)), 1.0 if places else best)
@@ -42,3 +42,23 @@ def test_matches_brute_force(spark):
 
 def test_no_documents(spark):
     assert licenses.scan(empty(spark)).count() == 0
+
+
+def test_notice_needs_the_words_that_name_its_licence(spark):
+    gpl = "redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    program = "This program is free software: you can " + gpl
+    expected = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "Licensed under CC BY-NC-SA 4.0": "cc-by",
+        "This work is licensed under the GNU General Public License, version 2. See chapter 3.": "gpl",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3",
+        "Licensed under the GNU Lesser General Public License, version 3": "",
+        program.format("", 2): "gpl", program.format("", 3): "gpl,gpl-3", program.format("Lesser ", 3): "lgpl",
+        "Released under the BSD License": "", "Released under the MIT/X11 License": "mit",
+        "Wir fahren mit dem Zug. Released under the Apache License, Version 2.0.": "apache",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+        NOTICE: "mit", NOTICE.replace("any person", "any person or organization"): "",
+    }
+    found = {r["doc_id"]: r for r in rows(licenses.scan(documents(spark, list(enumerate(expected)))))}
+    assert {text: found[i]["labels"] for i, text in enumerate(expected)} == expected
+    assert all((found[i]["score"] >= 0.8) == (labels != "") for i, labels in enumerate(expected.values()))
