@@ -18,7 +18,6 @@ from skewlens.llm.documents import ASCII_LOWER, ASCII_UPPER, stored
 
 #: (host and path, verdict); a rule holds for its host and all subdomains where the path starts like its own.
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
-DEPTH = 3
 #: So many distinct numbers or titles below the same branch of all hosts vary; so do so many names below one host's branch.
 VALUES, NAMES = 10, 50
 #: Segments of so many words and numbers are titles or keys, not names of sections.
@@ -59,18 +58,23 @@ def templates(paths: DataFrame) -> DataFrame:
 
     Numbers in the same surrounding text, and titles, are counted over all
     hosts, so hosts with few pages get the templates of the others.  Names are
-    counted per host, as those of sections also differ between hosts.
+    counted per host, as those of sections also differ between hosts.  Levels
+    that too few paths reach for a segment to vary are taken as they are.
     """
     segments = F.split(F.expr("trim(TRAILING '/' FROM path)"), "/")
-    level = stored(paths.select("*", F.slice(segments, 2, DEPTH).alias("segments"), F.lit("").alias("template")))
+    level = stored(paths.select("*", F.slice(segments, F.lit(2), F.size(segments)).alias("segments"), F.lit("").alias("template")))
+    paths_of = dict(level.groupBy(F.size("segments")).count().collect())
+    deepest = max((d for d in paths_of if sum(n for depth, n in paths_of.items() if depth >= d) >= min(VALUES, NAMES)), default=0)
     finished = []
-    for i in range(level.agg(F.max(F.size("segments"))).first()[0] or 0):
+    for i in range(deepest):
         finished.append(level.where(F.size("segments") == i))
         deeper = level.where(F.size("segments") > i).withColumn("segment", F.col("segments")[i]).withColumn("form", _form(F.col("segment")))
         deeper = _mark_varying(deeper, F.col("form").isNotNull(), ["template", "form"], VALUES, "value")
         deeper = _mark_varying(deeper, F.col("value").isNull(), ["host", "template"], NAMES, "name")
         segment = F.when(F.coalesce("value", "name", F.lit(False)), "*").otherwise(F.col("segment"))
         level = stored(deeper.select(*paths.columns, "segments", F.concat("template", F.lit("/"), segment).alias("template")))
+    rest = F.transform(F.slice("segments", F.lit(deepest + 1), F.size("segments")), lambda segment: F.concat(F.lit("/"), segment))
+    level = level.withColumn("template", F.concat("template", F.array_join(rest, "")))
     for rows in finished:
         level = level.union(rows)
     return level.drop("segments")

@@ -57,6 +57,13 @@ def test_varying_segments(spark):
     expected |= {(f"h{i}.net", f"/blog/how-we-made-{'abcdefghijkl'[i]}"): "/blog/*" for i in range(12)}
     expected |= {("h0.net", f"/{'abcdefghijkl'[i]}-section/"): f"/{'abcdefghijkl'[i]}-section" for i in range(12)}
     expected |= {("users.net", f"/{a}{b}/photos"): "/*/photos" for a in "abcdefgh" for b in "abcdefgh"}
-    expected |= {("h1.net", ""): "", ("h2.net", "/"): "", ("h3.net", "/v1/x"): "/v1/x", ("h3.net", "/v2/x"): "/v2/x"}
+    expected |= {("h1.net", ""): "", ("h2.net", "/"): "", ("h3.net", "/v1/x"): "/v1/x", ("h3.net", "/v2/x"): "/v2/x", ("h4.net", "/x" * 300): "/x" * 300}
     found = rows(url_templates.templates(spark.createDataFrame(list(expected), "host string, path string")))
     assert {(r["host"], r["path"]): r["template"] for r in found} == expected
+
+
+def test_deep_branches_have_their_own_verdicts(spark):
+    rules = [("good.net/a/b/c/d/news/", "allow"), ("bad.net/a/b/c/d/ads/", "block")]
+    urls = [f"http://{h}.net/a/b/c/d/{s}/{i}/x" for h, s in (("good", "news"), ("bad", "ads"), ("other", "news"), ("other", "ads")) for i in range(20)]
+    judged = rows(url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules))
+    assert {urls[r["page_id"]]: r["verdict"] for r in judged} == {u: "block" if "/ads/" in u else "allow" for u in urls}
