@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewlens.llm import language, licenses, merkle, packing, pieces, quality_model, rules, simhash, token_files, url_templates
-from skewlens.llm.documents import read
+from skewlens.llm import language, licenses, merkle, mixing, packing, periods, pieces, quality_model, rules, simhash, token_files, url_templates
+from skewlens.llm.documents import read, stored
 from skewlens.session import checkpoint_dir
 
 
@@ -94,3 +94,21 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
     model = quality_model.fit(docs, read(spark, base_dir, "labels").where(~held_out))
     return quality_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and when it first does."""
+    order = stored(mixing.mix(read(spark, base_dir, "documents")))
+    return order.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.min("moment").alias("first_moment")).drop("row")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with the most periods, and digests of all runs and of the text without repeats."""
+    found = periods.find_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+                                                              r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length", (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.when(lines != "", F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
