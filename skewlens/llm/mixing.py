@@ -18,7 +18,7 @@ from skewlens.llm.documents import stored
 CURVES = [[(0.0, 1.5), (1.0, 0.5)], [(0.0, 2.0), (1.0, 2.0)], [(0.0, 2.0), (1.0, 4.0)]]
 
 
-def mix(docs: DataFrame, curves=CURVES, most: int = 3, part_rows: int = 50_000) -> DataFrame:
+def mix(docs: DataFrame, curves=CURVES, most: int = 3, part_rows: int = 5_000) -> DataFrame:
     """Each time that the mix takes a document, in training order over the partitions.
 
     ``docs`` has doc_id, text and source.  Sources take ``curves`` in turn, by

@@ -10,12 +10,15 @@ compared then.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skewlens.llm.documents import ASCII_LOWER, ASCII_UPPER, stored
+from skewlens.llm.documents import stored
 from skewlens.operators.divergence import salt_hot_items
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -26,29 +29,41 @@ def vocabulary(docs: DataFrame, letters: int = 7, fewest: int = 2) -> DataFrame:
 
     A word is a run of Latin letters, ASCII capitals lowered.  Null and empty texts have none.
     """
-    words = F.regexp_extract_all(F.translate("text", ASCII_UPPER, ASCII_LOWER), F.lit(f"[a-z\\u00C0-\\u00FF]{{{letters},}}"), F.lit(0))
-    return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= fewest)
+    pattern = re.compile(f"[a-z\u00C0-\u00FF]{{{letters},}}")
+
+    def run(batches):
+        for batch in batches:
+            counts: Counter[str] = Counter()
+            for text in batch.column(0):
+                counts.update(pattern.findall((text.as_py() or "").encode().lower().decode()))
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 
 def reduced_neighbours(words: list[str], symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of words of equal length: that of each reduced word, and those of all reduced words at most one edit away.
+    """Keys of words of equal length: that of each reduced word, and those of the reduced words at most one edit away.
 
     A key is the polynomial hash of the symbols, so the key of a neighbour
-    follows from sums over the symbols before and after the edit.
+    follows from sums over the symbols before and after the edit.  Being near
+    is mutual, so each pair of reduced words is generated from one of them: the
+    longer one, or the one with the smaller symbol.
     """
     points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(np.uint64)
-    coded = (points * _BASE >> np.uint64(40)) % np.uint64(symbols) + np.uint64(1)
+    coded = (points * _BASE >> np.uint64(40)) % np.uint64(symbols)
     size = coded.shape[1]
-    power = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, _BASE)]))  # power[i] = base^i
-    none = np.zeros((len(words), 1), np.uint64)
-    before = np.concatenate([none, np.cumsum(coded * power[:size], axis=1, dtype=np.uint64)], axis=1)  # of the first i symbols
-    own, after = before[:, -1:], before[:, -1:] - before
+    power = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, _BASE)]))  # power[i] = base^i
+    terms = (coded + np.uint64(1)) * power
+    after = np.cumsum(terms[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]  # of the symbols from i on
+    own = after[:, :1]
+    before = own - after
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    choices = np.arange(1, symbols + 1, dtype=np.uint64)
-    deleted = before[:, :-1] + after[:, 1:] * inverse
-    replaced = (own - coded * power[:size])[:, :, None] + (power[:size, None] * choices)[None]
-    inserted = (before + after * _BASE)[:, :, None] + (power[:, None] * choices)[None]
-    return own[:, 0], np.concatenate([own, deleted, replaced.reshape(len(words), -1), inserted.reshape(len(words), -1)], axis=1)
+    last_of_row = np.concatenate([coded[:, 1:] != coded[:, :-1], np.ones((len(words), 1), bool)], axis=1)  # others give the same shorter word
+    shorter = before + (after - terms) * inverse
+    shorter = np.where(last_of_row, shorter, own)
+    greater = [np.where(coded + np.uint64(step) < symbols, own + np.uint64(step) * power, own) for step in range(1, symbols)]
+    return own[:, 0], np.concatenate([own, shorter, *greater], axis=1)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -77,11 +92,12 @@ def _keyed(words: DataFrame, symbols: int, neighbours: bool) -> DataFrame:
                 step = max(1, 1_000_000 // (2 * symbols * (length + 1)))
                 for at in range(0, len(places), step):
                     chosen = places[at:at + step]
-                    own, near = reduced_neighbours([texts[i] for i in chosen], symbols)
-                    keys, each = (near, near.shape[1]) if neighbours else (own, 1)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[chosen], each)), pa.array(keys.ravel().view(np.int64))], ["id", "key"])
+                    own, keys = reduced_neighbours([texts[i] for i in chosen], symbols)
+                    use = keys != own[:, None] if neighbours else np.zeros(keys.shape, bool)
+                    use[:, 0] = True
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[chosen], use.sum(axis=1))), pa.array(keys[use].view(np.int64))], ["id", "key"])
 
-    return words.select(F.xxhash64("word"), "word").mapInArrow(run, "id long, key long")
+    return words.select("id", "word").mapInArrow(run, "id long, key long")
 
 
 def near_words(words: DataFrame, symbols: int = 8) -> DataFrame:
@@ -89,17 +105,18 @@ def near_words(words: DataFrame, symbols: int = 8) -> DataFrame:
 
     ``words`` has distinct words and their n.  A larger vocabulary calls for
     more ``symbols``: they give more neighbours, but fewer pairs to compare.
-    Only hashes of words are joined until a pair is to be compared.  Reduced
-    words that very many words share are split over several tasks.
+    Neighbours carry a hash of their word, not the word.  Reduced words that
+    very many words share are split over several tasks.
     """
-    own = stored(_keyed(words, symbols, False).withColumnRenamed("id", "other_id"))
-    near, own, extra = salt_hot_items(_keyed(words, symbols, True), own, ["key"], "id")
-    pairs = near.join(own, ["key", *extra]).where("id != other_id").select("id", "other_id").distinct()
-    one, other = words.select("word", "n", F.xxhash64("word").alias("id")), words.select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), F.xxhash64("word").alias("other_id"))
-    return pairs.join(one, "id").join(other, "other_id").select("word", "n", "other", "other_n").mapInArrow(
+    own = stored(_keyed(words.select(F.xxhash64("word").alias("id"), "word"), symbols, False).join(
+        words.select(F.xxhash64("word").alias("id"), F.col("word").alias("other"), F.col("n").alias("other_n")), "id").drop("id"))
+    near, own, extra = salt_hot_items(_keyed(words.select(F.xxhash64("word").alias("id"), "word"), symbols, True), own, ["key"], "id")
+    pairs = near.join(own, ["key", *extra]).where(F.xxhash64("other") != F.col("id")).select("id", "other", "other_n")
+    found = stored(pairs.join(words.withColumn("id", F.xxhash64("word")), "id").select("word", "n", "other", "other_n").mapInArrow(
         lambda batches: (b.filter(pa.array(map(one_edit_apart, b.column(0).to_pylist(), b.column(2).to_pylist()), pa.bool_())) for b in batches),
-        "word string, n long, other string, other_n long")
+        "word string, n long, other string, other_n long"))
+    turned = found.selectExpr("other AS word", "other_n AS n", "word AS other", "n AS other_n")
+    return found.unionByName(turned).distinct()
 
 
 def group_variants(words: DataFrame, times: int = 10, symbols: int = 8) -> DataFrame:
