@@ -8,7 +8,6 @@ training again.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,6 +21,7 @@ from skewlens.operators import network as nn
 from skewlens.session import checkpointed, checkpointed_partitions, folder_tag, output_path, path_exists
 from skewlens.sources.sinks import replace_table
 from skewlens.sources.tables import TITLE_FEATURES, read_table
+from skewlens.sources.versions import last_version, new_version, read_json, up_to_date, write_json
 
 KEY = fe.KEY
 EPOCHS = 100
@@ -85,13 +85,22 @@ def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scaled_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature vectors scaled position by position to [0, 1] over all non-NULL rows."""
+    """Feature vectors scaled position by position to [0, 1] over all non-NULL rows.
+
+    The vocabularies, minima and maxima are kept; :func:`fitted_encoder` gives them back, to scale other rows alike.
+    """
     rows = checkpointed(fe.distinct_rows(loaded_features(spark, base_dir)))
     encoder = fe.fit_encoder(rows)
+    new_version(spark, output_path(spark, "encoder", folder_tag(base_dir)), lambda version: write_json(spark, f"{version}/encoder", encoder.to_json()))
     vec = encoder.assemble(rows).where(F.col("features").isNotNull())
     return encoder.scale(vec).select(*KEY, "scaled")
 
 
+def fitted_encoder(spark: SparkSession, base_dir: str) -> fe.FeatureEncoder:
+    """The encoder that :func:`scaled_feature_vectors` last fitted on this folder."""
+    return fe.FeatureEncoder.from_json(read_json(spark, f"{last_version(spark, output_path(spark, 'encoder', folder_tag(base_dir)))}/encoder"))
+
+
 def split_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded train / validation / test membership of each distinct feature row."""
     return fe.split_assignment(fe.distinct_rows(loaded_features(spark, base_dir))).select(*KEY, "split")
@@ -136,27 +145,19 @@ def _read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     return {k: np.asarray(v, dtype=np.float64) for k, v in out.items()}
 
 
-def _write_json(spark: SparkSession, path: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload),)], "doc string").coalesce(1).write.mode("overwrite").json(path)
-
-
-def _read_json(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.schema("doc string").json(path).first()["doc"])
-
-
 def save_model(spark: SparkSession, model: TrainedModel, path: str) -> None:
     """Save the spec, encoder, final and best weights and history under ``path``."""
     _write_arrays(spark, f"{path}/weights", {"final": model.params, "best": model.best_params})
     spark.createDataFrame(model.history or [(0, 0.0, 0.0)][:0], "epoch int, loss double, val_loss double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
-    _write_json(spark, f"{path}/manifest", {
+    write_json(spark, f"{path}/manifest", {
         "spec": model.spec.__dict__ | {"hidden": list(model.spec.hidden)},
         "encoder": model.encoder.to_json(), "best_epoch": model.best_epoch})
 
 
 def load_model(spark: SparkSession, path: str) -> TrainedModel:
     """Reload a model saved by :func:`save_model`."""
-    manifest = _read_json(spark, f"{path}/manifest")
+    manifest = read_json(spark, f"{path}/manifest")
     spec_d = dict(manifest["spec"])
     spec_d["hidden"] = tuple(spec_d["hidden"])
     spec = nn.NetworkSpec(**spec_d)
@@ -196,7 +197,7 @@ def fit_network(spark: SparkSession, rows: DataFrame, encoder: fe.FeatureEncoder
     history: list[tuple[int, float, float]] = []
     start = 0
     if save := _last_save(spark, state_dir, epochs):
-        progress = _read_json(spark, f"{save}/progress")
+        progress = read_json(spark, f"{save}/progress")
         arrays = _read_arrays(spark, f"{save}/state")
         state = nn.TrainState(arrays["params"], arrays["m"], arrays["v"], float(arrays["step"][0]))
         history = [tuple(h) for h in progress["history"]]
@@ -256,7 +257,7 @@ def _save_progress(spark, state_dir, state, history, next_epoch, best, best_para
     _write_arrays(spark, f"{save}/state",
                   {"params": state.params, "m": state.m, "v": state.v, "step": np.array([state.step])})
     _write_arrays(spark, f"{save}/best", {"params": best_params})
-    _write_json(spark, f"{save}/progress", {"history": [list(h) for h in history], "next_epoch": next_epoch,
+    write_json(spark, f"{save}/progress", {"history": [list(h) for h in history], "next_epoch": next_epoch,
                                             "best_val": best[0], "best_epoch": best[1]})
 
 
@@ -297,6 +298,26 @@ def trained_model(spark: SparkSession, base_dir: str, fit_on: str = "all", epoch
     return model
 
 
+# --- the model that scoring uses ------------------------------------------------------------------------
+
+def _registry(spark: SparkSession, base_dir: str) -> str:
+    return output_path(spark, "current_model", folder_tag(base_dir))
+
+
+def make_current(spark: SparkSession, base_dir: str, model_path: str) -> None:
+    """From now on, score the folder's rows with the model saved at ``model_path``; naming the current one again adds nothing."""
+    up_to_date(spark, _registry(spark, base_dir), folder_tag(model_path), lambda version: write_json(spark, f"{version}/model", {"path": model_path}))
+
+
+def current_model(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> TrainedModel:
+    """The folder's current model, whatever rows it holds by now.  One is trained only if none was ever saved."""
+    if version := last_version(spark, _registry(spark, base_dir)):
+        return load_model(spark, read_json(spark, f"{version}/model")["path"])
+    model = trained_model(spark, base_dir, epochs=epochs)
+    make_current(spark, base_dir, model.path)
+    return model
+
+
 # --- queries over the trained model -----------------------------------------------------------------
 
 def fit_playtime_network(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,8 +350,14 @@ def labelled_test_rows(spark: SparkSession, base_dir: str, country=None, dateint
     return prepared_rows(spark, base_dir, country, dateint).where((F.col("split") == "test") & F.col("label").isNotNull())
 
 
-def scored_test_rows(spark: SparkSession, base_dir: str, fit_on: str = "all", use_best: bool = False, country=None, dateint=None) -> DataFrame:
-    model = trained_model(spark, base_dir, fit_on=fit_on, country=country, dateint=dateint)
+def training_rows_exist(spark: SparkSession, base_dir: str, country=None, dateint=None) -> bool:
+    rows = fe.complete_rows(prepared_rows(spark, base_dir, country, dateint))
+    return not rows.where((F.col("split") == "train") & F.col("label").isNotNull()).isEmpty()
+
+
+def scored_test_rows(spark: SparkSession, base_dir: str, fit_on: str = "all", use_best: bool = False, country=None, dateint=None,
+                     epochs: int = EPOCHS) -> DataFrame:
+    model = trained_model(spark, base_dir, fit_on=fit_on, epochs=epochs, country=country, dateint=dateint)
     return score_rows(spark, model, labelled_test_rows(spark, base_dir, country, dateint), use_best).select(*KEY, "label", "prediction")
 
 
@@ -339,6 +366,34 @@ def score_playtime(spark: SparkSession, base_dir: str, use_best: bool = False, c
     return scored_test_rows(spark, base_dir, use_best=use_best, country=country, dateint=dateint)
 
 
+def best_epoch_predictions(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Validation and test rows, scored with the weights after the epoch with the least validation loss and after the last one."""
+    model = trained_model(spark, base_dir, epochs=epochs)
+    held_out = prepared_rows(spark, base_dir).where(F.col("split").isin("validation", "test") & F.col("label").isNotNull())
+    vectors = model.encoder.scale(model.encoder.assemble(held_out).where(F.col("features").isNotNull()))
+    best, last = (nn.predict_column(spark, model.spec, params, "scaled") for params in (model.best_params, model.params))
+    return vectors.select(*KEY, "split", "label", best.alias("best_prediction"), last.alias("last_prediction"))
+
+
+SEGMENTS = ["genre", "title_type", "original_language", "site_country_iso_code", "country_iso_code", "country_dateint"]
+
+
+def prediction_error_by_segment(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Test error and bias for each value of each segment column, beside the error of always predicting the median training label.
+
+    One pass groups the scored rows by every column.  Values are as stored, and NULL is one of them.
+    """
+    scored = scored_test_rows(spark, base_dir, epochs=epochs)
+    rows = prepared_rows(spark, base_dir)
+    median = median_of(rows.where((F.col("split") == "train") & F.col("label").isNotNull()), "label")
+    stored = read_table(spark, base_dir, TITLE_FEATURES).select(*KEY, *(c for c in SEGMENTS if c not in KEY)).distinct()
+    miss = F.col("prediction") - F.col("label")
+    by_segment = scored.join(stored, KEY).groupingSets([[F.col(c)] for c in SEGMENTS], *map(F.col, SEGMENTS)).agg(
+        F.coalesce(*(F.when(F.grouping(c) == 0, F.lit(c)) for c in SEGMENTS)).alias("segment"),
+        F.count("*").alias("n_test"), F.avg(F.abs(miss)).alias("mae"), F.avg(miss).alias("bias"), F.avg(F.abs(F.col("label") - F.lit(median))).alias("median_mae"))
+    return by_segment.select("segment", F.coalesce(*(F.col(c).cast("string") for c in SEGMENTS)).alias("value"), "n_test", "mae", "bias", "median_mae")
+
+
 def median_predictor_error(spark: SparkSession, base_dir: str, country=None, dateint=None) -> DataFrame:
     """Test error when every prediction is the median training label."""
     rows = prepared_rows(spark, base_dir, country, dateint).where(F.col("label").isNotNull())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skewlens.functions.scalar import mix
 from skewlens.operators import divergence as dv
 from skewlens.operators import ranking as rk
 from skewlens.operators import shares as sh
@@ -222,6 +223,24 @@ def rank_against_benchmark(spark: SparkSession, base_dir: str, country: str | No
     return rk.rank_position(pairs, KEYS).select(*KEYS, "site_q", "skew", "position")
 
 
+def skew_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each title's part in each site's skew against its region; the parts of a site add up to its skew.
+
+    A part is positive where the site watches the title more than its region
+    does.  Titles are placed from the largest part on; a site with a NULL
+    share is left out.
+    """
+    shares = snapshot_title_shares(spark, base_dir)
+    region = shares.where(F.col(sh.SITE) == sh.BENCHMARK).select(*KEYS, sh.TITLE, F.col("share").alias("region_share"))
+    sites = shares.where(F.col(sh.SITE) != sh.BENCHMARK)
+    unknown = sites.where(F.col("share").isNull()).select(*KEYS, sh.SITE).distinct()
+    both = (sites.where("share > 0").join(unknown, [*KEYS, sh.SITE], "left_anti").join(region, [*KEYS, sh.TITLE], "left")
+            .withColumn("region_share", F.coalesce("region_share", F.lit(0.0))))
+    part = F.col("share") * F.log(F.col("share") / mix("region_share", "share", ALPHA))
+    parts = both.select(*KEYS, sh.SITE, sh.TITLE, F.col("share").alias("site_share"), "region_share", part.alias("contribution"))
+    return rk.rank_position(parts, KEYS, sh.SITE, sh.TITLE, "contribution")
+
+
 def all_snapshot_skew_vs_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skew of every site against its benchmark for every snapshot, without the full grid."""
     pairs = skew_against_benchmark(snapshot_title_shares(spark, base_dir))

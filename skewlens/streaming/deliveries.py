@@ -27,21 +27,15 @@ from pyspark.sql import types as T
 from skewlens.operators import divergence as dv
 from skewlens.operators import quality as q
 from skewlens.operators import shares as sh
-from skewlens.session import checkpointed, path_exists
+from skewlens.session import checkpointed, folder_tag, path_exists
 from skewlens.sources.sinks import write_result
 from skewlens.sources.tables import REGION_PLAYTIME, SITE_PLAYTIME_SCHEMA, read_table, table_path
+from skewlens.sources.versions import last_version, new_version, read_json, source_files, up_to_date, write_json
 
 SITE_KEY = ["steering_site_name", "title_id", "country_iso_code", "country_dateint"]
 SNAPSHOT = list(sh.SNAPSHOT)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
-
-
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``base_dir`` as a stream of files with a declared schema.
@@ -53,11 +47,30 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.Struct
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
-    if _is_dir(spark, path):
+    if f"{name}.parquet" not in {file.rsplit("/", 1)[-1] for file in source_files(spark, path)}:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
+def stream_folder(spark: SparkSession, folder: str, source: str) -> str:
+    """Where a stream over the table at ``source`` keeps its results and progress.
+
+    Each run logs the files that it finds.  While they are all still there as
+    they were, the next run goes on in the same folder and takes in new files
+    only.  If one was replaced or withdrawn, a new folder begins, as a stream
+    does not read a file twice and cannot take back what it read.
+    """
+    files, last = source_files(spark, source), last_version(spark, folder)
+    if not last or not read_json(spark, f"{last_version(spark, f'{last}/sources')}/files").items() <= files.items():
+        last = new_version(spark, folder, lambda path: _log_files(spark, path, files))
+    _log_files(spark, last, files)
+    return last
+
+
+def _log_files(spark: SparkSession, run: str, files: dict[str, str]) -> None:
+    up_to_date(spark, f"{run}/sources", folder_tag(sorted(files.items())), lambda version: write_json(spark, f"{version}/files", files))
+
+
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process every file available now, one micro-batch at a time, then stop."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -119,20 +132,43 @@ def read_delivery_lag(spark: SparkSession, out: str) -> DataFrame:
 
 # --- latest row per key -------------------------------------------------------------------------------
 
+VERSIONED_SCHEMA = T.StructType([*SITE_PLAYTIME_SCHEMA.fields, T.StructField("version", T.StringType())])
+MANIFEST_SCHEMA = T.StructType([*(f for f in SITE_PLAYTIME_SCHEMA.fields if f.name in SNAPSHOT), T.StructField("version", T.StringType())])
+
+
 def merge_latest(spark: SparkSession, deliveries: DataFrame, table: str) -> None:
     """Merge deliveries into a curated table of the latest row per (site, title, country, day).
 
-    Only the (country, day) partitions the deliveries touch are read and
-    replaced.  Applying the same deliveries again, in any batches and order,
-    leaves the table unchanged.
+    Only the snapshots that the deliveries touch are read and written, under a
+    new version.  A manifest that names the version of each snapshot is
+    written last, so a stop at any point leaves the table as it was.  Applying
+    the same deliveries again, in any batches and order, leaves it unchanged.
     """
     rows = deliveries.where(F.col("steering_site_name").isNotNull()).select(*SITE_PLAYTIME_SCHEMA.fieldNames())
-    if path_exists(spark, table):
-        touched = rows.select(*SNAPSHOT).distinct()
-        stored = spark.read.schema(SITE_PLAYTIME_SCHEMA).parquet(table).join(touched, SNAPSHOT, "left_semi")
-        rows = rows.unionByName(stored)
-    merged = checkpointed(q.latest_per_key(rows, SITE_KEY))
-    write_result(merged, table, SNAPSHOT)
+    touched = checkpointed(rows.select(*SNAPSHOT).distinct())
+    manifest = _manifest(spark, table)
+    merged = q.latest_per_key(rows.unionByName(_versioned_rows(spark, table, manifest.join(touched, SNAPSHOT, "left_semi"))), SITE_KEY)
+
+    def write(path: str) -> None:
+        version = path.rsplit("/", 1)[-1]
+        write_result(merged.withColumn("version", F.lit(version)), f"{table}/rows", ["version", *SNAPSHOT])
+        kept = manifest.join(touched, SNAPSHOT, "left_anti").unionByName(touched.withColumn("version", F.lit(version)))
+        write_result(kept, f"{path}/snapshots")
+
+    new_version(spark, f"{table}/manifests", write)
+
+
+def _manifest(spark: SparkSession, table: str) -> DataFrame:
+    last = last_version(spark, f"{table}/manifests")
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{last}/snapshots") if last else spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def _versioned_rows(spark: SparkSession, table: str, manifest: DataFrame) -> DataFrame:
+    """The rows of the versions that ``manifest`` names."""
+    if not path_exists(spark, f"{table}/rows"):
+        return spark.createDataFrame([], SITE_PLAYTIME_SCHEMA)
+    stored = spark.read.schema(VERSIONED_SCHEMA).parquet(f"{table}/rows")
+    return stored.join(manifest, [*SNAPSHOT, "version"], "left_semi").select(*SITE_PLAYTIME_SCHEMA.fieldNames())
 
 
 def stream_latest_delivery(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -140,7 +176,7 @@ def stream_latest_delivery(spark: SparkSession, stream: DataFrame, table: str, c
 
 
 def read_curated(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SITE_PLAYTIME_SCHEMA).parquet(table).select(*SITE_PLAYTIME_SCHEMA.fieldNames())
+    return _versioned_rows(spark, table, _manifest(spark, table))
 
 
 # --- shares and skew per snapshot ----------------------------------------------------------------------

@@ -43,3 +43,26 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="skewlens-case-")
+
+
+@pytest.fixture(scope="session")
+def small_playtime(spark):
+    """Writes made-up playtime tables of one country to a folder: eight sites with tastes of their own, each day anew."""
+    import random
+
+    from skewlens.sources.tables import REGION_PLAYTIME_SCHEMA, SITE_PLAYTIME_SCHEMA
+
+    def write(folder, days=(20260901, 20260902), sites=8):
+        site, region = [], []
+        for day in days:
+            rng = random.Random(day)
+            region += [(title, 1000 // title, title, "MX", day) for title in range(1, 13)]
+            for s in range(sites):
+                watched = rng.sample(range(1, 14), 6)  # title 13 is unknown to the region
+                site += [(f"site{s}", t, rng.randint(1, 500), i + 1, "MX", day, None) for i, t in enumerate(watched)]
+            site += [("unknown", 1, None, 1, "MX", day, None)]
+        for name, rows, schema in (("site_title_playtime", site, SITE_PLAYTIME_SCHEMA), ("region_title_playtime", region, REGION_PLAYTIME_SCHEMA)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return write
