@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skewlens.plans import quality as qa
 from skewlens.plans import similarity as sim
+from skewlens.plans import streams
 from skewlens.sources.tables import SITE_PLAYTIME, SITE_PLAYTIME_SCHEMA, read_table
 from skewlens.streaming import deliveries as ds
 from tests.compare import assert_same_rows
@@ -85,3 +86,45 @@ def test_benchmark_skew_matches_batch(spark, data_root, split_folder, scratch_di
                              f"{scratch_dir}/c")
     assert_same_rows(ds.read_benchmark_skew(spark, f"{scratch_dir}/k"),
                      sim.all_snapshot_skew_vs_benchmark(spark, f"{data_root}/odd").toPandas())
+
+
+def test_streams_follow_a_replaced_file(spark, small_playtime, tmp_path):
+    """The table is one file; after it is replaced, and after a further delivery, each stream equals its batch query."""
+    made, base = small_playtime(str(tmp_path / "made"), days=(20260901,)), str(tmp_path / "base")
+    os.mkdir(base)
+
+    def deliver():
+        for name in ("site_title_playtime", "region_title_playtime"):
+            (file,) = (tmp_path / "made" / f"{name}.parquet").glob("part-*")
+            os.replace(file, f"{base}/{name}.parquet")
+
+    def check():
+        site = read_table(spark, base, SITE_PLAYTIME)
+        totals = (site.where("steering_site_name IS NOT NULL").groupBy("steering_site_name", "country_iso_code", "country_dateint")
+                  .agg(F.sum("playtime_minutes_steered").alias("total_minutes"), F.count("*").alias("n_rows")))
+        assert_same_rows(streams.streaming_site_totals(spark, base), totals.toPandas())
+        assert_same_rows(streams.streaming_delivery_lag(spark, base), qa.late_delivery_profile(spark, base).toPandas())
+        assert_same_rows(streams.streaming_latest_delivery(spark, base), qa.curated_rows(site).toPandas())
+        assert_same_rows(streams.streaming_share_table(spark, base), sim.share_table(spark, base).toPandas())
+        assert_same_rows(streams.streaming_benchmark_skew(spark, base), sim.all_snapshot_skew_vs_benchmark(spark, base).toPandas())
+
+    deliver()
+    check()
+    small_playtime(made, days=(20260902,), sites=3)
+    deliver()
+    check()
+
+
+def test_a_stopped_merge_leaves_the_curated_table(spark, small_playtime, scratch_dir, monkeypatch):
+    base, table = small_playtime(scratch_dir), f"{scratch_dir}/curated"
+    site = read_table(spark, base, SITE_PLAYTIME)
+    ds.merge_latest(spark, site.where("title_id < 6"), table)
+    before = ds.read_curated(spark, table).toPandas()
+    with monkeypatch.context() as stop:
+        write = ds.write_result
+        stop.setattr(ds, "write_result", lambda df, path, *rest: 1 / 0 if path.endswith("/snapshots") else write(df, path, *rest))
+        with pytest.raises(ZeroDivisionError):
+            ds.merge_latest(spark, site, table)
+    assert_same_rows(ds.read_curated(spark, table), before)
+    ds.merge_latest(spark, site, table)
+    assert_same_rows(ds.read_curated(spark, table), qa.curated_rows(site).toPandas())
