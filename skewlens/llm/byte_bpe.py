@@ -50,7 +50,7 @@ class ByteBpe:
         if self.encode != self._library_ids:
             self.fast, self.id_of = self._merger(model, pattern)
             self.id_list = self.id_of.tolist()  # quicker than the array for a few ids
-            self.seen = Remembered(self._word_ids, 1_000_000)
+            self.seen = Remembered(self._word_ids, 256 << 20)
 
     def ids(self, text: str) -> bytes:
         if any(token in text for token in self.special):

@@ -47,15 +47,23 @@ def per_worker(key, make):
 
 
 class Remembered(dict):
-    """A dict that computes missing values, and starts anew when it holds ``limit`` of them."""
+    """A dict that computes missing values, and starts anew when keys and values would take more than ``most_bytes``.
 
-    def __init__(self, compute, limit: int = 400_000):
-        self.compute, self.limit = compute, limit
+    Long ones are not kept: they hardly come again, and text without spaces has little else.
+    """
+
+    def __init__(self, compute, most_bytes: int = 64 << 20, longest: int = 1000):
+        self.compute, self.most_bytes, self.longest, self.held = compute, most_bytes, longest, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        size = sys.getsizeof(key) + sys.getsizeof(value)
+        if size <= self.longest:
+            self.held += size + 100  # for the dict's own entry
+            if self.held > self.most_bytes:
+                self.clear()
+                self.held = size + 100
+            self[key] = value
         return value
 
 

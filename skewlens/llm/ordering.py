@@ -18,23 +18,22 @@ def in_order(docs: DataFrame, key: str = "doc_id", with_next: bool = False) -> D
     Only the range bounds, at most one per shuffle partition, reach the driver.
     """
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
-    least, cuts = docs.select(place.alias("place")).agg(
-        F.min("place"), F.percentile_approx("place", [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks)).first()
+    keyed = docs.withColumn("order", F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63))).withColumn("place", F.col("order").cast("double"))
+    least, cuts = keyed.agg(F.min("place"), F.percentile_approx("place", [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks)).first()
     cuts = sorted({c for c in cuts or [] if c > least}) if blocks > 1 else []
-    ranged = docs.withColumn("place", place)
+    # doubles are too coarse to tell large keys apart, but keep their order, so they do for the bounds of ranges
     if cuts:
         splits = [float("-inf"), *cuts, float("inf")]
-        ranged = Bucketizer(splits=splits, inputCol="place", outputCol="block").transform(ranged).withColumn("block", F.col("block").cast("int"))
+        ranged = Bucketizer(splits=splits, inputCol="place", outputCol="block").transform(keyed).withColumn("block", F.col("block").cast("int"))
     else:
-        ranged = ranged.withColumn("block", F.lit(0))
+        ranged = keyed.withColumn("block", F.lit(0))
     spots = [F.struct("block", F.lit(0).alias("peek"))]
     if with_next and least is not None:
-        before = (F.when(F.col("place") == least, F.lit(len(cuts)))
-                  .when(F.col("place").isin(cuts), F.col("block") - 1))
+        firsts = [r[0] for r in ranged.groupBy("block").agg(F.min("order")).select("min(order)").collect()]
+        before = F.when(F.col("order").isin(firsts), F.when(F.col("block") == 0, len(cuts)).otherwise(F.col("block") - 1))
         ranged = ranged.withColumn("spots", F.when(before.isNull(), F.array(*spots)).otherwise(
             F.array(*spots, F.struct(before.alias("block"), F.lit(1).alias("peek")))))
     else:
         ranged = ranged.withColumn("spots", F.array(*spots))
-    return (ranged.drop("block").select("*", F.explode("spots").alias("spot")).select("*", "spot.block", "spot.peek").drop("spots", "spot")
-            .repartitionById(len(cuts) + 1, "block").sortWithinPartitions("peek", "place", F.xxhash64("text")).drop("place"))
+    return (ranged.drop("block").select("*", F.explode("spots").alias("spot")).select("*", "spot.block", "spot.peek").drop("spots", "spot", "place")
+            .repartitionById(len(cuts) + 1, "block").sortWithinPartitions("peek", "order", F.xxhash64("text")).drop("order"))

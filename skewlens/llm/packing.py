@@ -43,14 +43,16 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_i
 
 
 def least_sequences(lengths: np.ndarray, capacity: int) -> int:
-    """A number of sequences that no packing of ``lengths`` can go below.
+    """A number of sequences that no packing of ``lengths`` can go below."""
+    return _least(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def _least(count: np.ndarray, capacity: int) -> int:
+    """The same from the number of pieces of each length from 0 to ``capacity``.
 
     Each dual feasible function maps lengths to weights such that whatever fits
     one sequence weighs at most 1, so the rounded-up total weight is a bound.
     """
-    if not len(lengths):
-        return 0
-    count = np.bincount(lengths, minlength=capacity + 1)
     size = np.arange(capacity + 1)
     items, tokens = np.cumsum(count), np.cumsum(count * size)
     cut = np.arange(1, capacity // 2 + 1)
@@ -89,34 +91,45 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, np.array(free, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 50_000, exchanges: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 50_000) -> DataFrame:
     """Add sequence_id and offset to ``pieces``, which have a ``length`` from 1 to ``capacity`` and may have other columns.
 
     Groups hold about ``group_rows`` pieces, whatever the size of the table.
-    Columns named sequence_id or offset are replaced.
+    Exchanges go on until every group meets its bound, or until one saves no
+    sequence.  Columns named sequence_id or offset are replaced.
     """
     loose = stored(pieces.drop("sequence_id", "offset").withColumn("_spread", F.monotonically_increasing_id()))
     placed = "sequence_id long, offset long, _settled boolean"
-    done = None
-    rows = loose.count()
-    for turn in range(exchanges + 1):
-        last, groups = turn == exchanges, max(1, round(rows / group_rows))
+    done, open_, turn, before = None, None, 0, float("inf")  # open_: pieces that may be exchanged, and the sequences that they take so far
+    while True:
+        groups = max(1, round(loose.count() / group_rows))
         grouped = loose.withColumn("_group", F.pmod(F.xxhash64("_spread", F.lit(turn)), F.lit(groups)))
         packed = stored(grouped.groupBy("_group").applyInPandas(
-            _packer(capacity, turn, last), StructType(grouped.schema.fields + arrow_columns(placed)[0].fields)))
-        settled = packed.where("_settled").drop("_spread", "_group", "_settled")
+            _packer(capacity, turn), StructType(grouped.schema.fields + arrow_columns(placed)[0].fields)))
+        begins = F.col("offset") == 0  # each sequence has one such piece
+        taken, left = packed.agg(F.count_if(begins), F.count_if(begins & ~F.col("_settled"))).first()
+        saved = taken < before
+        settled = (packed.where("_settled") if saved else open_).drop("_spread", "_group", "_settled")
         done = settled if done is None else done.unionByName(settled)
-        loose = packed.where("not _settled").drop("_group", "sequence_id", "offset", "_settled")
-        rows = 0 if last else loose.count()
-        if not rows:
+        if not (saved and left):
             return done
+        open_, turn, before = packed.where("not _settled"), turn + 1, left
+        loose = open_.drop("_group", "sequence_id", "offset", "_settled")
+
+
+def sequence_numbers(placed: DataFrame, capacity: int = 2048) -> tuple[int, int]:
+    """How many sequences packed pieces take, and a number that no packing of them can go below; only counts per length reach the driver."""
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, n in placed.groupBy("length").count().collect():
+        counts[length] = n
+    return placed.where("offset = 0").count(), _least(counts, capacity)
 
 
-def _packer(capacity: int, turn: int, last: bool):
+def _packer(capacity: int, turn: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         lengths = group["length"].to_numpy(np.int64)
         sequence, offset, free = best_fit_decreasing(lengths, capacity)
         certified = len(free) == least_sequences(lengths, capacity)
         first = (turn << 56) + (int(group["_group"].iloc[0]) << 32)
-        return group.assign(sequence_id=first + sequence, offset=offset, _settled=(free[sequence] == 0) | certified | last)
+        return group.assign(sequence_id=first + sequence, offset=offset, _settled=(free[sequence] == 0) | certified)
     return run

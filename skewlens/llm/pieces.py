@@ -40,9 +40,9 @@ class PieceEncoder:
         for piece, i in self.id.items():
             self.matches.add_word(piece, (i, len(piece)))
         self.matches.make_automaton()
-        self.fits = Remembered(self._fit, 1_000_000)
+        self.fits = Remembered(self._fit, 128 << 20)
         self.whole = Remembered(lambda i: self.merged(self.text[i]) == [i])
-        self.words = Remembered(lambda word: array("I", self.word(word)).tobytes(), 1_000_000)
+        self.words = Remembered(lambda word: array("I", self.word(word)).tobytes(), 256 << 20)
 
     def _fit(self, pair: int) -> bool:
         """Whether merging the text of two tokens, packed in one number, gives the same two again."""

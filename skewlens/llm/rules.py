@@ -42,17 +42,18 @@ def statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFram
     return map_texts(docs, list(keep), FORM + ", n_dup_lines long, n_repeat_words long", start)
 
 
-def learn_rules(stats: pd.DataFrame, bad: np.ndarray, precision: float = 0.9, most: int = 12) -> list[Rule]:
+def learn_rules(stats: pd.DataFrame, bad: np.ndarray, precision: float = 0.9) -> list[Rule]:
     """An ordered list of rules for rows with the columns ``MEASURES``; each accepts only bad rows, nearly.
 
     A third of the rows is held back for pruning.  A rule must reach
-    ``precision`` on all rows still left and cover three bad ones.
+    ``precision`` on all rows still left and cover three bad ones; learning
+    ends when none does.
     """
     values, rules = stats[list(MEASURES)].to_numpy(float), []
     bad = np.asarray(bad, bool)
     held = np.arange(len(bad)) % 3 == 2
     left = np.ones(len(bad), bool)
-    while len(rules) < most and (bad & left).sum() >= 3:
+    while (bad & left).sum() >= 3:
         rule = _grow(values, bad, left & ~held)
         rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=lambda r: _worth(_covered(values, r) & left & held, bad), default=[])
         hit = _covered(values, rule) & left

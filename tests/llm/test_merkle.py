@@ -1,13 +1,17 @@
 import hashlib
 
+import pytest
+
 from skewlens.llm import merkle
 from tests.llm.samples import documents, empty, rows
 
 
-def test_edits_match_a_sorted_list(spark):
-    docs = documents(spark)
-    plain = sorted(((r.doc_id if r.doc_id is not None else -1, r.text or "") for r in docs.collect()))
-    found = sorted(rows(merkle.fingerprint_edits(docs)), key=lambda r: (r["doc_id"] if r["doc_id"] is not None else -1))
+@pytest.mark.parametrize("ids", [None, [(-1) ** i * 2**60 + i // 2 for i in range(40)]])
+def test_edits_match_a_sorted_list(spark, ids):
+    """Also for ids that differ by less than a double can show."""
+    docs = documents(spark, ids and [(i, f"text {i % 7} of {i}") for i in ids])
+    plain = sorted(((r.doc_id if r.doc_id is not None else -1 << 63, r.text or "") for r in docs.collect()))
+    found = sorted(rows(merkle.fingerprint_edits(docs)), key=lambda r: (r["doc_id"] if r["doc_id"] is not None else -1 << 63))
     assert len(found) == len(plain)
     for i, (row, (_, text)) in enumerate(zip(found, plain)):
         after = plain[(i + 1) % len(plain)][1]

@@ -71,3 +71,16 @@ def test_bound_is_never_above_the_best_packing():
 
 def test_no_documents(spark, tokenizer):
     assert packing.pack(packing.token_pieces(empty(spark), tokenizer)).count() == 0
+
+
+def test_exchanges_go_on_while_they_save_sequences(spark):
+    """Made-up lengths: few groups meet their bound alone, so pieces are exchanged."""
+    rng = np.random.default_rng(5)
+    lengths = rng.integers(15, 45, 4000).tolist()
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
+    placed = packing.pack(pieces, capacity=100, group_rows=40)
+    sequences, least = packing.sequence_numbers(placed, 100)
+    assert placed.count() == placed.select("doc_id").distinct().count() == 4000
+    assert placed.groupBy("sequence_id").sum("length").where("`sum(length)` > 100").isEmpty()
+    alone = sum(len(packing.best_fit_decreasing(np.array(lengths[i:i + 40]), 100)[2]) for i in range(0, 4000, 40))
+    assert least == packing.least_sequences(np.array(lengths), 100) <= sequences < alone

@@ -57,3 +57,13 @@ def test_rejects_shouting_learned_from_labels(spark):
     found = rows(rules.judge(docs, labels))
     assert all(r["kept"] == (r["doc_id"] % 3 > 0 and not r["base_failed"]) for r in found)
     assert rules.judge(empty(spark), labels).count() == 0
+
+
+def test_learning_goes_on_while_rules_hold():
+    """Made up: twenty kinds of junk, each with its own narrow range of one measure."""
+    rng = np.random.default_rng(1)
+    values = rng.random((8000, len(rules.MEASURES)))
+    column = np.floor(values[:, 0] * 41)
+    stats = pd.DataFrame(values, columns=list(rules.MEASURES))
+    found = rules.learn_rules(stats, column % 2 == 1)
+    assert len(found) > 12
