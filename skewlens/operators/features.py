@@ -183,8 +183,15 @@ def fit_one_hot(df: DataFrame, column: str) -> OneHotModel:
     return fit_one_hots(df, [column])[0]
 
 
-def fit_one_hots(df: DataFrame, columns: Sequence[str]) -> list[OneHotModel]:
-    """Vocabularies of several columns in one aggregate job (sets are merged map-side)."""
+def fit_one_hots(df: DataFrame, columns: Sequence[str], most_classes: int = 10_000) -> list[OneHotModel]:
+    """Vocabularies of several columns in one aggregate job (sets are merged map-side).
+
+    A column with clearly more than ``most_classes`` values is refused before
+    its values are gathered: its vectors would be as long.
+    """
+    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
+    if too_many := [f"{c} (about {sizes[c]})" for c in columns if sizes[c] > 1.2 * most_classes]:
+        raise ValueError(f"more than {most_classes} values to encode as indicators: {', '.join(too_many)}")
     row = df.agg(*[F.collect_set(F.col(c)).alias(c) for c in columns]).first()
     return [OneHotModel(c, sorted(row[c])) for c in columns]
 

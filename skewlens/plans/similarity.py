@@ -58,6 +58,13 @@ def divergence_pairs(title_shares: DataFrame, measures=("skew", "kl"), anchors:
                               measures=measures, anchors=anchors)
 
 
+def snapshot_sites(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
+    """The sites of each snapshot's share table, the benchmark included, without computing any share."""
+    sites = sh.site_rows_on_kept_titles(_site(spark, base_dir), _region(spark, base_dir), rank_limit).select(*KEYS, sh.SITE)
+    regions = _region(spark, base_dir).where(F.col(sh.RANK) <= rank_limit).select(F.col(sh.REGION).alias(sh.COUNTRY), sh.DAY, F.lit(sh.BENCHMARK).alias(sh.SITE))
+    return sites.unionByName(regions).distinct()
+
+
 def snapshot_site_index(share_rows: DataFrame) -> DataFrame:
     return rk.index_entities(share_rows, KEYS, sh.SITE)
 
@@ -102,7 +109,7 @@ def share_table(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT
 
 def all_snapshot_shares(spark: SparkSession, base_dir: str, rank_limit: int = RANK_LIMIT) -> DataFrame:
     """Per (country, day, site, title): the summed share used by the divergence work."""
-    return snapshot_title_shares(spark, base_dir, rank_limit).select(*KEYS, sh.SITE, sh.TITLE, "share")
+    return sh.snapshot_title_shares(_site(spark, base_dir), _region(spark, base_dir), rank_limit).select(*KEYS, sh.SITE, sh.TITLE, "share")
 
 
 def site_share_vector(spark: SparkSession, base_dir: str, site: str = HUB_SITE) -> DataFrame:
@@ -129,7 +136,7 @@ def title_coverage_by_site(spark: SparkSession, base_dir: str, rank_limit: int =
 
 def site_pair_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ordered pair of sites of each snapshot's share table, diagonal included."""
-    return dv.pair_grid(snapshot_title_shares(spark, base_dir), KEYS, sh.SITE)
+    return dv.pair_grid(snapshot_sites(spark, base_dir), KEYS, sh.SITE)
 
 
 def aligned_pair_shares(spark: SparkSession, base_dir: str, country: str = "MX", dateint: int = 20260914,
@@ -168,7 +175,7 @@ def pairwise_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site ids per snapshot, 1 for the greatest name in code-point order."""
-    return snapshot_site_index(snapshot_title_shares(spark, base_dir))
+    return snapshot_site_index(snapshot_sites(spark, base_dir))
 
 
 def skew_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from skewlens.functions import scalar
 from skewlens.operators import divergence as dv
+from skewlens.operators import features as fe
 from skewlens.operators import quality as q
 from skewlens.operators import shares as sh
-from skewlens.plans import quality, similarity
+from skewlens.plans import clusters, quality, similarity
 from skewlens.sources.tables import REGION_PLAYTIME_SCHEMA, SITE_PLAYTIME_SCHEMA, STEERING_SITES_SCHEMA
 
 DAYS = (20260901, 20260902)
@@ -101,3 +102,45 @@ def test_scalar_functions_and_order(spark):
     assert [r.f for r in scalar.bool_to_int(df, ["f"]).collect()] == [1, None, 0]
     shares = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2)], "steering_site_name string, title_id int")
     assert [tuple(r) for r in sh.order_shares(shares).collect()] == [("b", 2), ("b", 1), ("a", 1)]
+
+
+def test_kept_titles_and_share_vectors(spark, base):
+    assert {(r.title_id, r.country_dateint) for r in similarity.top_ranked_titles(spark, base, rank_limit=1).collect()} == {(1, d) for d in DAYS}
+    vector = {(r.country_dateint, r.title_id): r.share for r in similarity.site_share_vector(spark, base, "a").collect()}
+    assert vector == {(DAYS[0], 1): 0.75, (DAYS[0], 2): 0.25, (DAYS[1], 1): 0.25, (DAYS[1], 2): 0.75}
+    assert {r.mass for r in similarity.share_mass_check(spark, base).collect()} == {1.0}
+    coverage = {(r.steering_site_name, r.country_dateint): r.coverage for r in similarity.title_coverage_by_site(spark, base).collect()}
+    assert coverage == {("a", DAYS[0]): 1.0, ("a", DAYS[1]): 1.0, ("b", DAYS[0]): 0.5, ("b", DAYS[1]): 0.5}
+
+
+def test_rankings_name_the_least_and_the_most_similar(spark, base):
+    assert {(r.country_dateint, r.site_q) for r in similarity.top_divergent_sites(spark, base, k=1).collect()} == {(d, "b") for d in DAYS}
+    nearest = {(r.country_dateint, r.site_p): r.site_q for r in similarity.nearest_sites(spark, base, k=1).collect()}
+    assert nearest[DAYS[0], "a"] == "benchmark" and nearest[DAYS[1], "b"] == "a"
+    trend = {(r.steering_site_name, r.country_dateint): (r.prev_dateint, r.change) for r in similarity.daily_skew_trend(spark, base).collect()}
+    assert trend["a", DAYS[0]] == (None, None) and trend["a", DAYS[1]] == (DAYS[0], pytest.approx(skew((0.25, 0.75), (0.75, 0.25))))
+    summary = {r.country_dateint: (r.n_sites, r.max_skew) for r in similarity.provider_skew_summary(spark, base).collect()}
+    assert summary[DAYS[0]] == (2, pytest.approx(skew((0, 1), (0.75, 0.25))))
+    ranked = {(r.country_dateint, r.site_q): (r.anchor, r.position) for r in similarity.rank_against_busiest_site(spark, base).collect()}
+    assert ranked[DAYS[0], "b"] == ("b", 2) and ranked[DAYS[0], "a"] == ("b", 0)
+    moved = similarity.benchmark_day_over_day_skew(spark, base).first()
+    assert (moved.country_dateint, moved.prev_dateint, moved.skew) == (DAYS[1], DAYS[0], pytest.approx(0, abs=1e-12))
+
+
+def test_centres_are_the_means_of_their_clusters(spark, base):
+    centres = clusters.site_cluster_centroids(spark, base).where(f"country_dateint = {DAYS[1]}").orderBy("cluster").collect()
+    expected = [0, skew((0.25, 0.75), (0.75, 0.25)), skew((0, 1), (0.75, 0.25))]
+    assert [(r.cluster, r.centre, r.n_sites) for r in centres] == [(i, pytest.approx(v, abs=1e-12), 1) for i, v in enumerate(expected)]
+
+
+def test_sites_are_listed_without_title_shares(spark, base):
+    indexed = {(r.country_dateint, r.steering_site_name): r.site_index for r in similarity.site_index(spark, base).collect()}
+    assert indexed == {(d, s): i for d in DAYS for i, s in enumerate(("benchmark", "b", "a"), 1)}
+    assert similarity.site_pair_grid(spark, base).count() == 18
+    assert "collect_set" not in similarity.site_pair_grid(spark, base)._jdf.queryExecution().toString()
+
+
+def test_too_many_categories_are_refused(spark):
+    many = spark.range(3000).selectExpr("cast(id as string) AS genre", "'en' AS language")
+    with pytest.raises(ValueError, match="genre"):
+        fe.fit_one_hots(many, ["genre", "language"], most_classes=100)
