@@ -72,7 +72,11 @@ def totals_of(rows: DataFrame) -> DataFrame:
 
 
 def _site_share_rows(site: DataFrame, region: DataFrame, rank_limit: int) -> DataFrame:
-    rows = site_rows_on_kept_titles(site, region, rank_limit)
+    return shares_of(site_rows_on_kept_titles(site, region, rank_limit))
+
+
+def shares_of(rows: DataFrame) -> DataFrame:
+    """Each row's share of its site's minutes in ``rows``, one output row per input row."""
     totals = totals_of(rows).select(SITE, COUNTRY, DAY, "total_minutes")
     return (rows.join(totals, [SITE, COUNTRY, DAY])
             .select(SITE, TITLE, share_ratio(MINUTES, "total_minutes").alias(SHARE), RANK, COUNTRY, DAY))
