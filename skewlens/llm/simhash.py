@@ -9,6 +9,8 @@ joined by equality and the whole distance is verified.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from skewlens.llm.components import connected_components
 from skewlens.llm.documents import map_texts, stored
 
 SHINGLE_WORDS, DISTANCE = 4, 4
+#: Frequent segment values, each of up to 32 buckets, are sent to all tasks up to this number.
+BROADCAST_VALUES = 10_000
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -52,23 +56,28 @@ def linked_fingerprints(prints: DataFrame, distance: int = DISTANCE, bucket_rows
 
     Within an index bucket, a fingerprint already reached is not compared with
     others that are reached too, so a dense group yields a tree of links, not
-    all its pairs.  A bucket that could exceed ``bucket_rows`` is cut into
-    blocks, and each pair of blocks becomes a bucket.
+    all its pairs.  Each bucket that could exceed ``bucket_rows`` is cut into
+    blocks, and each pair of its blocks becomes a bucket.
     """
     cuts = [round(64 * i / (distance // 2 + 1)) for i in range(distance // 2 + 2)]
     segments = list(zip(cuts, cuts[1:]))
     value = lambda a, b: F.shiftrightunsigned("simhash", a).bitwiseAND(F.lit((1 << (b - a)) - 1))
     unique = prints.select("simhash").distinct()
+    bucket = lambda v, a, bit: v.bitwiseAND(F.lit(~(1 << (bit - a)))) + F.lit(bit << 48)
+    keys = unique.select("simhash", F.explode(F.array(*(bucket(value(a, b), a, bit) for a, b in segments for bit in range(a, b)))).alias("key"))
     # a bucket joins two values of a segment, so one of them has half its rows
-    largest = (unique.select(F.explode(F.array(*(F.struct(F.lit(a).alias("a"), value(a, b).alias("v")) for a, b in segments))).alias("s"))
-               .groupBy("s").count().agg(F.max("count")).first()[0] or 0)
-    blocks = -(-2 * largest // bucket_rows) if 2 * largest > bucket_rows else 1
-    keys = unique.select("simhash", F.explode(F.array(*(
-        (value(a, b).bitwiseAND(F.lit(~(1 << (bit - a)))) + F.lit(bit << 48)) for a, b in segments for bit in range(a, b)))).alias("key"))
-    if blocks > 1:
-        own = F.pmod(F.xxhash64("simhash"), F.lit(blocks))
-        keys = keys.select("simhash", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-        keys = keys.select("simhash", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
+    frequent = stored(unique.select(F.explode(F.array(*(F.struct(F.lit(a).alias("a"), value(a, b).alias("v")) for a, b in segments))).alias("s"))
+                      .groupBy("s.a", "s.v").count().where(F.col("count") > bucket_rows / 2))
+    n_frequent = frequent.count()
+    if n_frequent:
+        large = reduce(DataFrame.union, (frequent.where(F.col("a") == a).select(
+            F.explode(F.array(*(bucket(F.col("v"), a, bit) for bit in range(a, b)))).alias("key"), "count") for a, b in segments))
+        large = large.groupBy("key").agg(F.ceil(2 * F.max("count") / bucket_rows).alias("blocks"))
+        keys = keys.join(F.broadcast(large) if n_frequent <= BROADCAST_VALUES else large, "key", "left")
+        own, other = F.pmod(F.xxhash64("simhash"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))
+        keys = keys.select("simhash", "key", own.alias("own"), other.alias("other"))
+        keys = keys.select("simhash", F.when(F.col("own").isNull(), F.col("key")).otherwise(
+            F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("key"))
 
     def run(batches):
         rest_keys, rest_prints = [], []

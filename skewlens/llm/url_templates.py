@@ -58,26 +58,35 @@ def templates(paths: DataFrame) -> DataFrame:
 
     Numbers in the same surrounding text, and titles, are counted over all
     hosts, so hosts with few pages get the templates of the others.  Names are
-    counted per host, as those of sections also differ between hosts.  Levels
-    that too few paths reach for a segment to vary are taken as they are.
+    counted per host, as those of sections also differ between hosts.
+
+    Whether a segment varies depends on the template before it.  All levels
+    are decided together, from a first guess that numbers and titles vary, and
+    again until no template changes.  That takes a few rounds however long
+    paths are, and gives what deciding level by level would.
     """
     segments = F.split(F.expr("trim(TRAILING '/' FROM path)"), "/")
-    level = stored(paths.select("*", F.slice(segments, F.lit(2), F.size(segments)).alias("segments"), F.lit("").alias("template")))
-    paths_of = dict(level.groupBy(F.size("segments")).count().collect())
-    deepest = max((d for d in paths_of if sum(n for depth, n in paths_of.items() if depth >= d) >= min(VALUES, NAMES)), default=0)
-    finished = []
-    for i in range(deepest):
-        finished.append(level.where(F.size("segments") == i))
-        deeper = level.where(F.size("segments") > i).withColumn("segment", F.col("segments")[i]).withColumn("form", _form(F.col("segment")))
-        deeper = _mark_varying(deeper, F.col("form").isNotNull(), ["template", "form"], VALUES, "value")
-        deeper = _mark_varying(deeper, F.col("value").isNull(), ["host", "template"], NAMES, "name")
-        segment = F.when(F.coalesce("value", "name", F.lit(False)), "*").otherwise(F.col("segment"))
-        level = stored(deeper.select(*paths.columns, "segments", F.concat("template", F.lit("/"), segment).alias("template")))
-    rest = F.transform(F.slice("segments", F.lit(deepest + 1), F.size("segments")), lambda segment: F.concat(F.lit("/"), segment))
-    level = level.withColumn("template", F.concat("template", F.array_join(rest, "")))
-    for rows in finished:
-        level = level.union(rows)
-    return level.drop("segments")
+    guess = F.transform(F.slice(segments, F.lit(2), F.size(segments)), lambda segment, at: F.struct(
+        at.alias("at"), segment.alias("segment"), F.when(_form(segment).isNotNull(), "*").otherwise(segment).alias("shown")))
+    named = stored(paths.select("*", guess.alias("steps")))
+    for _ in range(named.agg(F.max(F.size("steps"))).first()[0] or 0):
+        named = stored(_generalised(named, paths.columns))
+        if named.where(F.exists("steps", lambda step: step["moved"])).isEmpty():
+            break
+    return named.select(*paths.columns, F.array_join(F.transform("steps", lambda step: F.concat(F.lit("/"), step["shown"])), "").alias("template"))
+
+
+def _generalised(named: DataFrame, columns: list[str]) -> DataFrame:
+    """Decides anew which ``steps`` of each path are shown as ``*``, given what is shown before them; ``moved`` marks changes."""
+    steps = F.transform("steps", lambda step: F.struct(
+        step["at"].alias("at"), step["segment"].alias("segment"), step["shown"].alias("earlier"),
+        F.xxhash64(F.slice("steps.shown", F.lit(1), step["at"])).alias("before")))
+    rows = named.select(*columns, F.explode_outer(steps).alias("step")).select(*columns, "step.*").withColumn("form", _form(F.col("segment")))
+    rows = _mark_varying(rows, F.col("form").isNotNull(), ["at", "before", "form"], VALUES, "value")
+    rows = _mark_varying(rows, F.col("value").isNull(), ["host", "at", "before"], NAMES, "name")
+    shown = F.when(F.coalesce("value", "name", F.lit(False)), "*").otherwise(F.col("segment"))
+    step = F.when(F.col("at").isNotNull(), F.struct("at", "segment", shown.alias("shown"), (shown != F.col("earlier")).alias("moved")))
+    return rows.groupBy(*columns).agg(F.sort_array(F.collect_list(step)).alias("steps"))
 
 
 def _form(segment: Column) -> Column:

@@ -56,7 +56,7 @@ def test_links_hold_the_same_groups_however_buckets_are_cut(spark):
     signed = {p - (1 << 64) if p >> 63 else p for p in prints}
     expected = groups_of(signed, [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4])
     table = spark.createDataFrame([(p,) for p in signed], "simhash long")
-    for bucket_rows in (1_000_000, 60):
+    for bucket_rows in (1_000_000, 200, 60):
         links = [(r.a, r.b) for r in simhash.linked_fingerprints(table, bucket_rows=bucket_rows).collect()]
         assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= 4 for a, b in links)
         assert groups_of(signed, links) == expected

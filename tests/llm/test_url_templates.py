@@ -67,3 +67,23 @@ def test_deep_branches_have_their_own_verdicts(spark):
     urls = [f"http://{h}.net/a/b/c/d/{s}/{i}/x" for h, s in (("good", "news"), ("bad", "ads"), ("other", "news"), ("other", "ads")) for i in range(20)]
     judged = rows(url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules))
     assert {urls[r["page_id"]]: r["verdict"] for r in judged} == {u: "block" if "/ads/" in u else "allow" for u in urls}
+
+
+def test_long_paths_take_no_more_rounds(spark, monkeypatch):
+    """Paths of 500 segments, as endless links give them, are decided in as many rounds as short ones."""
+    rounds = []
+    decide = url_templates._generalised
+    monkeypatch.setattr(url_templates, "_generalised", lambda *args: rounds.append(1) or decide(*args))
+    for length in (3, 500):
+        rounds.append(0)
+        deep = {("trap.net", f"/{i}" + "/next" * (length - 2) + f"/{i}"): "/*" + "/next" * (length - 2) + "/*" for i in range(12)}
+        found = rows(url_templates.templates(spark.createDataFrame(list(deep), "host string, path string")))
+        assert {(r["host"], r["path"]): r["template"] for r in found} == deep
+    assert len(rounds[rounds.index(0, 1):]) <= len(rounds[:rounds.index(0, 1)]) <= 4
+
+
+def test_wildcards_within_wildcards(spark):
+    """A name varies only once the names before it are pooled: 60 users with two albums each, and two pages in each album."""
+    paths = {("users.net", f"/{chr(97 + u // 26)}{chr(97 + u % 26)}/{chr(97 + u // 26)}x{chr(97 + u % 26)}{a}/{p}{u}"): u for u in range(60) for a in "yz" for p in (1, 2)}
+    found = rows(url_templates.templates(spark.createDataFrame(list(paths), "host string, path string")))
+    assert len(found) == len(paths) and {r["template"] for r in found} == {"/*/*/*"}
