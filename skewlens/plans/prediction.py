@@ -309,6 +309,10 @@ def make_current(spark: SparkSession, base_dir: str, model_path: str) -> None:
     up_to_date(spark, _registry(spark, base_dir), folder_tag(model_path), lambda version: write_json(spark, f"{version}/model", {"path": model_path}))
 
 
+def has_current_model(spark: SparkSession, base_dir: str) -> bool:
+    return last_version(spark, _registry(spark, base_dir)) is not None
+
+
 def current_model(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> TrainedModel:
     """The folder's current model, whatever rows it holds by now.  One is trained only if none was ever saved."""
     if version := last_version(spark, _registry(spark, base_dir)):

@@ -10,10 +10,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skewlens.session import folder_tag
-from skewlens.sources.tables import table_path
+from skewlens.sources.tables import SCHEMAS, table_path
 
 FINISHED = "_finished"
 
@@ -37,6 +37,16 @@ def source_files(spark: SparkSession, path: str) -> dict[str, str]:
     return files
 
 
+def read_files(spark: SparkSession, base_dir: str, name: str, files: list[str]) -> DataFrame:
+    """The rows of some files of a table, also with the columns that its folder names hold."""
+    if not files:
+        return spark.createDataFrame([], SCHEMAS[name])
+    reader = spark.read.schema(SCHEMAS[name])
+    if not files[0].endswith(f"/{name}.parquet"):
+        reader = reader.option("basePath", table_path(base_dir, name))
+    return reader.parquet(*files)
+
+
 def source_tag(spark: SparkSession, base_dir: str, *tables: str) -> str:
     """Changes whenever a file of the tables is added, replaced or removed."""
     return folder_tag(*(sorted(source_files(spark, table_path(base_dir, t)).items()) for t in tables))
