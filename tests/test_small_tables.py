@@ -74,6 +74,22 @@ def test_ratio_is_zero_where_the_second_share_is(spark):
     assert found["a", "b", 1] == 0 and found["b", "a", 1] is None and found["a", "b", 2] == 2
 
 
+def test_ratios_of_all_pairs_are_formed_without_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(dv, "FIRST_SIDES", 2)
+    held = {"a": {1: 0.5, 2: 0.5}, "b": {2: 0.2, 3: 0.8}, "c": {4: 1.0}, "d": {1: 0.0, 3: 1.0}, "e": {2: 1.0}}
+    shares = spark.createDataFrame([("g", s, t, x) for s, of in held.items() for t, x in of.items()], "g string, s string, t int, share double")
+    expected = {}
+    for p, q in ((p, q) for p in held for q in held):
+        ratios = {t: held[p].get(t, 0.0) / held[q][t] if held[q].get(t) else 0.0 for t in held[p].keys() | held[q].keys()}
+        least = min((r for r in ratios.values() if r), default=None)
+        expected |= {(p, q, t): (r, r or least) for t, r in ratios.items()}
+    ratios = dv.pair_item_ratios(shares, ["g"], "s", "t")
+    found = ratios.collect()
+    assert len(found) == len(expected) and {(r.site_p, r.site_q, r.t): (r.ratio, r.filled) for r in found} == expected
+    plan = ratios._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
+
+
 def test_anchored_pairs_copy_no_side(spark, monkeypatch):
     monkeypatch.setattr(dv, "HOT_ITEM_ENTITIES", 2)
     shares = spark.createDataFrame([("g", f"s{i}", t, (i + t) / 10) for i in range(8) for t in (1, 2)], "g string, s string, t int, share double")
