@@ -74,3 +74,17 @@ def test_model_round_trip(spark, scratch_dir):
     assert np.array_equal(back.params, params) and np.array_equal(back.best_params, params * 2)
     assert back.spec == spec and back.best_epoch == 4 and back.history == model.history
     assert back.encoder.one_hot[0].classes == ["a", "b", "c"]
+
+
+def test_packed_rows_train_alike(spark):
+    """Rows packed once serve every epoch: each row is in one block, and an epoch over them equals one over the rows."""
+    df = _planted(spark, 500, 2).where("split != 'test'").cache()
+    spec = nn.NetworkSpec(n_inputs=2, hidden=(4,), batch_size=50, seed=1)
+    p0 = nn.init_params(spec, 2.0)
+    state = nn.TrainState(p0, np.zeros_like(p0), np.zeros_like(p0), 0.0)
+    packed = nn.packed_rows(df, 2).cache()
+    blocks = packed.groupBy("train").agg(F.sum("n").alias("n")).collect()
+    assert {b.train: b.n for b in blocks} == {r.t: r["count"] for r in df.groupBy((F.col("split") == "train").alias("t")).count().collect()}
+    one, other = nn.run_epoch(spark, spec, df, state, 0), nn.run_epoch(spark, spec, packed, state, 0)
+    assert np.allclose(one.state.params, other.state.params, rtol=0, atol=1e-9) and one.loss == pytest.approx(other.loss)
+    assert nn.validation_loss(spark, spec, packed, p0) == pytest.approx(other.val_loss, rel=1e-6)
