@@ -8,9 +8,11 @@ batch and the replay overwrites exactly what the first attempt wrote:
   aggregate under ``batch_id=N``; the current table is the sum over batches;
 * the latest row per key is merged into the stored table on write; a
   max-by-key merge gives the same table however often a batch is applied;
-* shares and skews land the raw rows per (country, day, batch) and recompute
-  every snapshot the batch touched from all of its landed rows, replacing
-  those snapshot partitions whole, so late rows revise their snapshot.
+* shares and skews land the raw rows per (country, day, batch); once all files
+  are landed, every snapshot that the new batches touched is recomputed, one
+  time, from all of its landed rows and its partition replaced whole, so late
+  rows revise their snapshot.  The last batch taken in is noted afterwards, so
+  after a stop the next run recomputes what is still due.
 
 No watermark is set: late rows must still count, and no state is kept in the
 stream itself, so nothing grows without bound in executor memory.
@@ -197,16 +199,23 @@ def landed_rows(spark: SparkSession, landed: str, touched: DataFrame | None = No
     return rows.drop("batch_id")
 
 
-def _snapshot_recompute(spark: SparkSession, region: DataFrame, landed: str,
-                        compute: Callable[[DataFrame, DataFrame], DataFrame], out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id, landed)
-        touched = checkpointed(batch.select(*SNAPSHOT).distinct())
-        region_touched = region.join(touched.withColumnRenamed("country_iso_code", "region_code"),
-                                     ["region_code", "country_dateint"], "left_semi")
-        result = compute(landed_rows(spark, landed, touched), region_touched)
-        write_result(checkpointed(result), out, SNAPSHOT)
-    return handle
+def _land_and_recompute(spark: SparkSession, stream: DataFrame, region: DataFrame, out: str, checkpoint: str,
+                        compute: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Land all new files, then replace the results of the snapshots that they touch."""
+    landed = f"{out}/landed"
+    run_until_drained(stream, lambda batch, batch_id: land(batch, batch_id, landed), checkpoint)
+    if not path_exists(spark, landed):
+        return
+    last = last_version(spark, f"{out}/taken_in")
+    due = spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("batch_id") > (read_json(spark, f"{last}/batch") if last else -1))
+    touched = checkpointed(due.groupBy(*SNAPSHOT).agg(F.max("batch_id").alias("batch_id")))
+    newest = touched.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    touched = touched.select(*SNAPSHOT)
+    region_touched = region.join(touched.withColumnRenamed("country_iso_code", "region_code"), ["region_code", "country_dateint"], "left_semi")
+    write_result(checkpointed(compute(landed_rows(spark, landed, touched), region_touched)), f"{out}/sites", SNAPSHOT)
+    new_version(spark, f"{out}/taken_in", lambda version: write_json(spark, f"{version}/batch", newest))
 
 
 def site_share_rows(site: DataFrame, region: DataFrame) -> DataFrame:
@@ -215,11 +224,10 @@ def site_share_rows(site: DataFrame, region: DataFrame) -> DataFrame:
 
 def stream_share_table(spark: SparkSession, stream: DataFrame, base_dir: str, out: str, checkpoint: str) -> None:
     """Keep the share table current: benchmark shares from the static region table, site shares per
-    snapshot recomputed from all landed rows whenever a batch touches it."""
+    snapshot recomputed from all landed rows whenever new files touch it."""
     region = read_table(spark, base_dir, REGION_PLAYTIME)
     write_result(sh.benchmark_playtime_shares(region), f"{out}/benchmark", SNAPSHOT)
-    run_until_drained(stream, _snapshot_recompute(spark, region, f"{out}/landed", site_share_rows,
-                                                  f"{out}/sites"), checkpoint)
+    _land_and_recompute(spark, stream, region, out, checkpoint, site_share_rows)
 
 
 def read_share_table(spark: SparkSession, out: str) -> DataFrame:
@@ -244,12 +252,11 @@ def skew_vs_benchmark(site: DataFrame, region: DataFrame, alpha: float = 0.99) -
 
 
 def stream_benchmark_skew(spark: SparkSession, stream: DataFrame, base_dir: str, out: str, checkpoint: str) -> None:
-    """Keep each site's skew against its benchmark current; snapshots a batch touches are recomputed."""
+    """Keep each site's skew against its benchmark current; snapshots that new files touch are recomputed."""
     region = read_table(spark, base_dir, REGION_PLAYTIME)
     empty_sites = spark.createDataFrame([], SITE_PLAYTIME_SCHEMA)
     write_result(skew_vs_benchmark(empty_sites, region), f"{out}/benchmark", SNAPSHOT)
-    run_until_drained(stream, _snapshot_recompute(spark, region, f"{out}/landed", skew_vs_benchmark,
-                                                  f"{out}/sites"), checkpoint)
+    _land_and_recompute(spark, stream, region, out, checkpoint, skew_vs_benchmark)
 
 
 def read_benchmark_skew(spark: SparkSession, out: str) -> DataFrame:

@@ -81,6 +81,19 @@ def test_share_table_matches_batch(spark, data_root, split_folder, scratch_dir):
                      sim.share_table(spark, f"{data_root}/odd").toPandas())
 
 
+def test_snapshots_are_recomputed_once_for_many_files(spark, data_root, split_folder, scratch_dir, monkeypatch):
+    computed, shares = [], ds.site_share_rows
+    monkeypatch.setattr(ds, "site_share_rows", lambda site, region: computed.append(1) or shares(site, region))
+    with monkeypatch.context() as stop:  # all files are landed, but the run stops before it has recomputed anything
+        stop.setattr(ds, "site_share_rows", lambda site, region: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ds.stream_share_table(spark, _stream(spark, split_folder), split_folder, f"{scratch_dir}/s", f"{scratch_dir}/c")
+    for _ in range(2):
+        ds.stream_share_table(spark, _stream(spark, split_folder), split_folder, f"{scratch_dir}/s", f"{scratch_dir}/c")
+    assert len(computed) == 1
+    assert_same_rows(ds.read_share_table(spark, f"{scratch_dir}/s"), sim.share_table(spark, f"{data_root}/odd").toPandas())
+
+
 def test_benchmark_skew_matches_batch(spark, data_root, split_folder, scratch_dir):
     ds.stream_benchmark_skew(spark, _stream(spark, split_folder), split_folder, f"{scratch_dir}/k",
                              f"{scratch_dir}/c")
