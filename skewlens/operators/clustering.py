@@ -15,7 +15,8 @@ Two modes:
   centres to ``round_to`` decimals and leave empty clusters in place.  The
   result is reproducible in any engine.
 * ``converge``: the same start, iterated until no centre moves by more than
-  rounding noise, however many steps that takes; an emptied
+  rounding noise, however many steps that takes; a group whose centres rest
+  takes no part in later steps, so these shrink to the slowest groups; an emptied
   cluster is re-seeded at the point farthest from its centre, and clusters
   are finally numbered by ascending centre.  Every point then lies at least
   as near its own centre as any other and each centre is its members' mean.
@@ -137,22 +138,28 @@ def grouped_kmeans(points: DataFrame, group: Sequence[str], features: Sequence[s
 
     n_distinct = checkpointed(pts.select(*group, "_x").distinct().groupBy(*group)
                               .agg(F.count(F.lit(1)).alias("_m")))
+    centres, moving = centres.withColumn("_active", F.lit(True)), pts
+    n_moving = n_active = n_distinct.count()
     for _ in range(max_iter):
-        assigned = assign(pts, centres, group, small).persist()
+        active = centres.where("_active").drop("_active")
+        if 2 * n_active <= n_moving:
+            moving, n_moving = checkpointed(moving.join(active.select(*group).distinct(), group, "left_semi")), n_active
+        assigned = assign(moving, active, group, small).persist()
         new = _means(assigned, group, dims, None)
-        moved = centres.join(new, [*group, "cluster"], "left").select(
+        moved = active.join(new, [*group, "cluster"], "left").select(
             *group, "cluster", F.coalesce("_new", "_c").alias("_c"), F.col("_new").isNull().alias("_empty"))
         moved = _reseed_empty(moved, assigned, group, n_distinct)
-        moved = (moved.join(centres.withColumnRenamed("_c", "_old"), [*group, "cluster"])
-                 .withColumn("_moved", F.exists(F.zip_with("_c", "_old", _differ), lambda d: d)).drop("_old"))
-        moved = checkpointed(moved)
+        moved = (moved.join(active.withColumnRenamed("_c", "_old"), [*group, "cluster"])
+                 .withColumn("_moved", F.exists(F.zip_with("_c", "_old", _differ), lambda d: d)))
+        moved = moved.select(*group, "cluster", "_c", F.max("_moved").over(Window.partitionBy(*group)).alias("_active"))
+        centres = checkpointed(moved.unionByName(centres.where("NOT _active")))
         assigned.unpersist()
-        changed = moved.where("_moved").limit(1).count()
-        centres = moved.select(*group, "cluster", "_c")
-        if changed == 0:
+        n_active = centres.where("_active").select(*group).distinct().count()
+        if n_active == 0:
             break
     else:
         raise RuntimeError(f"k-means has not reached a fixed point after {max_iter} steps")
+    centres = centres.drop("_active")
     final = assign(pts, centres, group, small)
     order = Window.partitionBy(*group).orderBy("_c")
     numbering = centres.select(*group, "cluster", (F.row_number().over(order) - 1).cast("int").alias("_n"))

@@ -123,3 +123,14 @@ def test_centres_reach_every_block_of_points(spark):
     centres = spark.createDataFrame([("g", 0, [100.0]), ("g", 1, [400.0])], "g string, cluster int, _c array<double>")
     near, split = (cl.assign(points, centres, ["g"], broadcast).select("_x", "cluster") for broadcast in (True, False))
     assert split.count() == 500 and near.exceptAll(split).count() == 0
+
+
+def test_resting_groups_leave_the_iteration(spark, monkeypatch):
+    """Many groups that rest at once and one that takes many steps: later steps see the slow group's points only."""
+    rows = [(g, float(x)) for g in range(6) for x in (0, 10, 20, 30, 40)] + [(9, float(i ** 3 % 997)) for i in range(200)]
+    seen, assign = [], cl.assign
+    monkeypatch.setattr(cl, "assign", lambda points, *rest: seen.append(points.count()) or assign(points, *rest))
+    out = cl.grouped_kmeans(spark.createDataFrame(rows, "g int, x double"), ["g"], ["x"], 5).collect()
+    assert len(seen) > 3 and seen[0] == seen[-1] == len(rows) and set(seen[1:-1]) == {200}
+    _check_fixed_point([r.asDict() for r in out if r.g == 9], ["x"], 5)
+    assert all(r.cluster == r.x / 10 for r in out if r.g != 9)
