@@ -88,3 +88,24 @@ def test_packed_rows_train_alike(spark):
     one, other = nn.run_epoch(spark, spec, df, state, 0), nn.run_epoch(spark, spec, packed, state, 0)
     assert np.allclose(one.state.params, other.state.params, rtol=0, atol=1e-9) and one.loss == pytest.approx(other.loss)
     assert nn.validation_loss(spark, spec, packed, p0) == pytest.approx(other.val_loss, rel=1e-6)
+
+
+def test_batches_share_one_workspace(monkeypatch):
+    """An epoch makes room for one batch only, its shorter last batch included, and takes the steps that Adam's formulas state."""
+    made, workspace = [], nn.Workspace
+    monkeypatch.setattr(nn, "Workspace", lambda *args: made.append(args) or workspace(*args))
+    spec = nn.NetworkSpec(n_inputs=3, hidden=(5, 4), batch_size=10, init_std=0.5, seed=4)
+    rng = np.random.default_rng(1)
+    x, y, start = rng.normal(size=(34, 3)), rng.normal(size=34) + 2, nn.init_params(spec, 2.0)
+    state = nn.TrainState(start, np.zeros_like(start), np.zeros_like(start), 0.0)
+    before = start.copy()
+    loss_sum, n = nn.adam_steps(spec, state, x, y, np.random.default_rng(9))
+    assert n == 34 and len(made) == 1 and np.array_equal(start, before)
+
+    order, want, m, v, losses = np.random.default_rng(9).permutation(34), before, 0.0, 0.0, 0.0
+    for step, idx in enumerate((order[:10], order[10:20], order[20:30], order[30:]), 1):
+        loss, grad = nn.mae_gradient(spec, nn.unflatten(spec, want), x[idx], y[idx])
+        losses += loss * len(idx)
+        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
+        want = want - 0.001 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-7)
+    assert np.allclose(state.params, want, rtol=0, atol=1e-12) and loss_sum == pytest.approx(losses)
