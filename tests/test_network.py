@@ -109,3 +109,8 @@ def test_batches_share_one_workspace(monkeypatch):
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
         want = want - 0.001 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-7)
     assert np.allclose(state.params, want, rtol=0, atol=1e-12) and loss_sum == pytest.approx(losses)
+
+
+def test_training_partitions_fill_every_wave():
+    from skewlens.plans.prediction import training_partitions
+    assert [training_partitions(n, 100, 8) for n in (0, 100, 101, 800, 801)] == [1, 1, 8, 8, 16]
