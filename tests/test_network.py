@@ -114,3 +114,11 @@ def test_batches_share_one_workspace(monkeypatch):
 def test_training_partitions_fill_every_wave():
     from skewlens.plans.prediction import training_partitions
     assert [training_partitions(n, 100, 8) for n in (0, 100, 101, 800, 801)] == [1, 1, 8, 8, 16]
+
+
+def test_prepared_rows_are_stored_once(spark, sf0001):
+    """Later steps read the rows that the first one stored."""
+    from skewlens.plans import prediction as pr
+    first, again, other = pr.prepared_rows(spark, sf0001), pr.prepared_rows(spark, sf0001), pr.prepared_rows(spark, sf0001, country="MX")
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles()) and not set(first.inputFiles()) & set(other.inputFiles())
+    assert 0 < other.count() < first.count() == pr.loaded_features(spark, sf0001).distinct().count()
