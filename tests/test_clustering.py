@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,32 @@ def test_resting_groups_leave_the_iteration(spark, monkeypatch):
     assert len(seen) > 3 and seen[0] == seen[-1] == len(rows) and set(seen[1:-1]) == {200}
     _check_fixed_point([r.asDict() for r in out if r.g == 9], ["x"], 5)
     assert all(r.cluster == r.x / 10 for r in out if r.g != 9)
+
+
+def test_tasks_find_the_clusters_that_spark_steps_find(spark, monkeypatch):
+    """Groups within the limit are solved without a Spark job per step, larger ones with; both give the same clusters, also where one empties."""
+    rows = [(g, float(i ** 3 % (97 + g)), float((i * 7) % 13)) for g in range(4) for i in range(60 + 100 * (g == 3))]
+    rows += [(7, 1.0, 2.0), (7, 1.0, 2.0), (7, 0.5, 9.0)] + [(8, float(1.1 ** i), 0.0) for i in range(60)]
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+    want = cl.grouped_kmeans(df, ["g"], ["x", "y"], 5)
+    seen, assign = [], cl.assign
+    monkeypatch.setattr(cl, "assign", lambda points, *rest: seen.append(points.count()) or assign(points, *rest))
+    got = cl.grouped_kmeans(df, ["g"], ["x", "y"], 5, task_points=1000).collect()
+    assert seen == [len(rows)] and sorted(got) == sorted(want.collect())
+    seen.clear()
+    mixed = cl.grouped_kmeans(df, ["g"], ["x", "y"], 5, task_points=100).collect()
+    assert set(seen[:-1]) == {160} and seen[-1] == len(rows) and sorted(mixed) == sorted(got)
+    _check_fixed_point([r.asDict() for r in got], ["x", "y"], 5)
+    with pytest.raises(RuntimeError, match="fixed point"):
+        cl.grouped_kmeans(df, ["g"], ["x", "y"], 5, max_iter=2, task_points=1000)
+
+
+def test_an_emptied_cluster_moves_to_the_farthest_point():
+    """Made-up points and starts on which a cluster loses all its points on the way: five clusters remain, at a fixed point."""
+    rng = np.random.default_rng(0)
+    for _ in range(200):
+        x = np.round(rng.normal(size=(14, 2)) ** 3, 1)
+        centres = cl._resting_centres(x, 5, 1000)
+        own = cl._nearest(list(x.T), centres)[0]
+        assert set(own) == set(range(5))
+        assert np.allclose(centres, [x[own == j].mean(axis=0) for j in range(5)], rtol=0, atol=1e-9)
