@@ -16,7 +16,7 @@ from skewlens.streaming import deliveries as ds
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ds.table_stream(spark, base_dir, SITE_PLAYTIME, SITE_PLAYTIME_SCHEMA, max_files_per_trigger=1)
+    return ds.table_stream(spark, base_dir, SITE_PLAYTIME, SITE_PLAYTIME_SCHEMA, max_bytes_per_trigger=ds.BATCH_BYTES)
 
 
 def _folder(spark: SparkSession, base_dir: str, name: str) -> str:

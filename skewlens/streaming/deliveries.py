@@ -34,20 +34,25 @@ from skewlens.sources.sinks import write_result
 from skewlens.sources.tables import REGION_PLAYTIME, SITE_PLAYTIME_SCHEMA, read_table, table_path
 from skewlens.sources.versions import last_version, new_version, read_json, source_files, up_to_date, write_json
 
+#: Files of one micro-batch.  Each one is merged into stored results, so many small batches would rewrite these many times.
+BATCH_BYTES = 1 << 30
 SITE_KEY = ["steering_site_name", "title_id", "country_iso_code", "country_dateint"]
 SNAPSHOT = list(sh.SNAPSHOT)
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``base_dir`` as a stream of files with a declared schema.
 
     A table stored as a folder of files is streamed file by file; a table
-    stored as one file is picked out of its folder by name.
+    stored as one file is picked out of its folder by name.  A micro-batch takes
+    at most so many files, or as many as hold so many bytes, but at least one.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(base_dir, name)
     if f"{name}.parquet" not in {file.rsplit("/", 1)[-1] for file in source_files(spark, path)}:
         return reader.parquet(path)

@@ -141,3 +141,12 @@ def test_a_stopped_merge_leaves_the_curated_table(spark, small_playtime, scratch
     assert_same_rows(ds.read_curated(spark, table), before)
     ds.merge_latest(spark, site, table)
     assert_same_rows(ds.read_curated(spark, table), qa.curated_rows(site).toPandas())
+
+
+def test_small_files_are_merged_together(spark, data_root, split_folder, monkeypatch):
+    """Several small files make one micro-batch, so the curated table is written once, with the rows that all files give."""
+    merges, merge = [], ds.merge_latest
+    monkeypatch.setattr(ds, "merge_latest", lambda *args: merges.append(1) or merge(*args))
+    got = streams.streaming_latest_delivery(spark, split_folder)
+    assert len(ds.source_files(spark, f"{split_folder}/site_title_playtime.parquet")) > 1 == len(merges)
+    assert_same_rows(got, qa.curated_rows(read_table(spark, f"{data_root}/odd", SITE_PLAYTIME)).toPandas())
