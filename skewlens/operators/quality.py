@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LONG_MIN = -(1 << 63)
+#: Ranks are compared digit by digit in this base, a power of two: a larger one copies each row less often.
+RANK_BASE = 8
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -101,29 +103,35 @@ def late_delivery_profile(rows: DataFrame) -> DataFrame:
                  F.sum("playtime_minutes_steered").cast("bigint").alias("minutes")))
 
 
+def rank_digits(max_rank: int) -> int:
+    """How many base-``RANK_BASE`` digits ranks have, and so how often each row is copied to compare them."""
+    return max(1, -(-int(max_rank).bit_length() // (RANK_BASE.bit_length() - 1)))
+
+
 def rank_consistency(rows: DataFrame, group: Sequence[str], rank: str, value: str, item: str,
                      max_rank: int) -> DataFrame:
     """Per group: distinct items, rank inversions, largest rank and repeated ranks.
 
     An inversion is a pair of rows with rank a < rank b but value a < value b.
     Pairs are counted without being formed: every pair with r_a < r_b is
-    counted once, at the highest bit where the two ranks differ.  At bit l the
-    rows are bucketed by ``rank >> (l + 1)``; within a bucket the rows with
-    bit l clear precede those with it set, and a running window over the
-    bucket's distinct values counts, for each value, the earlier rows with a
-    smaller value.  Work is rows × log2(max_rank), never rows².
+    counted once, at the highest base-``RANK_BASE`` digit where the two ranks
+    differ.  At digit l the rows are bucketed by the digits above it; within a
+    bucket, running windows over the distinct values count, for each value and
+    digit, the rows with a smaller value and a smaller digit.  Work is rows x
+    the number of digits of max_rank, never rows².
     """
     group = list(group)
-    n_levels = max(1, int(max_rank).bit_length())
+    bits, n_levels = RANK_BASE.bit_length() - 1, rank_digits(max_rank)
     levels = rows.select(*group, rank, value).withColumn("_l", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))))
     levels = levels.select(*group, value, "_l",
-                           F.expr(f"shiftright(`{rank}`, _l + 1)").alias("_block"),
-                           F.expr(f"shiftright(`{rank}`, _l) & 1").alias("_side"))
+                           F.expr(f"shiftright(`{rank}`, {bits} * (_l + 1))").alias("_block"),
+                           F.expr(f"shiftright(`{rank}`, {bits} * _l) & {RANK_BASE - 1}").alias("_digit"))
     cells = levels.groupBy(*group, "_l", "_block", value).agg(
-        F.count_if(F.col("_side") == 0).alias("_left"), F.count_if(F.col("_side") == 1).alias("_right"))
+        *(F.count_if(F.col("_digit") == d).alias(f"_n{d}") for d in range(RANK_BASE)))
     w = Window.partitionBy(*group, "_l", "_block").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    inv = (cells.withColumn("_smaller_left", F.coalesce(F.sum("_left").over(w), F.lit(0)))
-           .groupBy(*group).agg(F.sum(F.col("_right") * F.col("_smaller_left")).cast("bigint").alias("n_inversions")))
+    before = cells.withColumns({f"_smaller{d}": F.coalesce(F.sum(f"_n{d}").over(w), F.lit(0)) for d in range(RANK_BASE - 1)})
+    pairs = sum((F.col(f"_n{d}") * sum(F.col(f"_smaller{c}") for c in range(d)) for d in range(1, RANK_BASE)), F.lit(0))
+    inv = before.groupBy(*group).agg(F.sum(pairs).cast("bigint").alias("n_inversions"))
     per_rank = rows.groupBy(*group, rank).agg(F.count(F.lit(1)).alias("_c"))
     ranks = per_rank.groupBy(*group).agg(F.max(rank).alias("max_rank"),
                                          F.count_if(F.col("_c") > 1).alias("n_rank_repeats"))
