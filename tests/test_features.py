@@ -102,3 +102,16 @@ def test_ranges_equal_those_of_the_built_vectors(spark, sf0001):
         vectors = [r.features for r in encoder.assemble(part).collect() if r.features]
         places = list(zip(*vectors)) or [(0.0,)] * encoder.width
         assert encoder.lo == [min(p) for p in places] and encoder.hi == [max(p) for p in places]
+
+
+def test_batches_of_vectors_equal_single_ones(spark, sf0001):
+    """Vectors made for many rows at once equal those of the column expressions, for unseen classes, two classes and missing inputs too."""
+    loaded = fe.load_features(spark.read.parquet(f"{sf0001}/title_features.parquet")).limit(300)
+    rows = loaded.unionByName(loaded.limit(3).withColumn("genre", F.lit("unseen"))).unionByName(loaded.limit(3).withColumn("is_kids", F.lit(None).cast("boolean")))
+    encoder = fe.fit_encoder(loaded)
+    encoder.one_hot[1] = fe.OneHotModel("original_language", encoder.one_hot[1].classes[:2])
+    encoder.lo, encoder.hi = [0.0] * encoder.width, [float(i % 3) for i in range(encoder.width)]
+    vectors = encoder.scale(encoder.assemble(rows)).select("features", "scaled", encoder.vectors(scaled=False).alias("raw"), encoder.vectors().alias("made"))
+    found = vectors.collect()
+    assert len(found) == 306 and sum(r.features is None for r in found) >= 3
+    assert all(r.raw == r.features and r.made == r.scaled for r in found)
