@@ -122,3 +122,14 @@ def test_prepared_rows_are_stored_once(spark, sf0001):
     first, again, other = pr.prepared_rows(spark, sf0001), pr.prepared_rows(spark, sf0001), pr.prepared_rows(spark, sf0001, country="MX")
     assert sorted(first.inputFiles()) == sorted(again.inputFiles()) and not set(first.inputFiles()) & set(other.inputFiles())
     assert 0 < other.count() < first.count() == pr.loaded_features(spark, sf0001).distinct().count()
+
+
+def test_prediction_from_shorter_inputs(spark):
+    """Inputs that are made into vectors within the task give the same predictions as stored vectors; NULL stays NULL."""
+    df = spark.createDataFrame([([0.1, 0.2], [0.1, 0.2, 0.3]), ([0.5, 0.1], [0.5, 0.1, 0.6]), (None, None)], "short array<double>, full array<double>")
+    spec = nn.NetworkSpec(n_inputs=3, hidden=(4,), init_std=0.5, seed=2)
+    params = nn.init_params(spec, 1.0)
+    made = nn.predict_column(spark, spec, params, F.col("short"), lambda x: np.column_stack([x, x.sum(axis=1)]))
+    found = df.select(made.alias("made"), nn.predict_column(spark, spec, params, "full").alias("stored")).collect()
+    assert sum(r.made is None and r.stored is None for r in found) == 1
+    assert all(r.made == pytest.approx(r.stored, rel=1e-12) for r in found if r.made is not None)
