@@ -133,3 +133,50 @@ def test_prediction_from_shorter_inputs(spark):
     found = df.select(made.alias("made"), nn.predict_column(spark, spec, params, "full").alias("stored")).collect()
     assert sum(r.made is None and r.stored is None for r in found) == 1
     assert all(r.made == pytest.approx(r.stored, rel=1e-12) for r in found if r.made is not None)
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_several_epochs_in_one_job(spark, partitions):
+    """Each partition takes the epochs on its own; weights and losses of every epoch are averages over the training rows."""
+    packed = nn.packed_rows(_planted(spark, 600, partitions).where("split != 'test'"), 2).cache()
+    spec = nn.NetworkSpec(n_inputs=2, hidden=(4,), batch_size=50, seed=1)
+    p0 = nn.init_params(spec, 2.0)
+    start = nn.TrainState(p0, np.zeros_like(p0), np.zeros_like(p0), 0.0)
+    state, weights, losses = nn.run_epochs(spark, spec, packed, start, range(4, 7))
+    assert len(weights) == len(losses) == 3 and np.array_equal(weights[-1], state.params)
+
+    blocks = [(i, b) for i, part in enumerate(packed.where("train").rdd.glom().collect()) for b in part]
+    want_weights, want_losses, n_all = np.zeros((3, spec.n_params)), np.zeros(3), sum(b["n"] for _, b in blocks)
+    for part in range(partitions):
+        x, y = nn._unpacked([b for i, b in blocks if i == part], 2)
+        alone = nn.TrainState(*(a.astype(np.float32) for a in (start.params, start.m, start.v)), 0.0)
+        for i, epoch in enumerate(range(4, 7)):
+            want_losses[i] += nn.adam_steps(spec, alone, x, y, np.random.default_rng([1, epoch, part]))[0] / n_all
+            want_weights[i] += alone.params * (len(y) / n_all)
+    assert np.allclose(weights, want_weights, rtol=0, atol=1e-6) and np.allclose(losses, want_losses, rtol=1e-6)
+    assert nn.validation_losses(spark, spec, packed, weights) == pytest.approx([nn.validation_loss(spark, spec, packed, w) for w in weights])
+
+
+def test_training_takes_few_jobs(spark, sf0001, scratch_dir, monkeypatch):
+    """The epochs between two saves share a job, and each has its losses in the history."""
+    from skewlens.operators import features as fe
+    from skewlens.plans import prediction as pr
+    rounds, run = [], nn.run_epochs
+    monkeypatch.setattr(nn, "run_epochs", lambda *args: rounds.append(args[-1]) or run(*args))
+    rows = pr.prepared_rows(spark, sf0001)
+    model = pr.fit_network(spark, rows, fe.fit_encoder(rows), scratch_dir, epochs=25)
+    assert [r.stop for r in rounds] == [1, 2, 3, 5, 10, 20, 25]
+    assert [e for e, _, _ in model.history] == list(range(25)) and model.best_epoch == min(model.history, key=lambda h: h[2])[0]
+    assert nn.validation_loss(spark, model.spec, nn.packed_rows(pr.training_rows(fe.complete_rows(rows), model.encoder).where("split = 'validation'"), model.encoder.width),
+                              model.best_params) == pytest.approx(min(h[2] for h in model.history), rel=1e-5)
+
+
+def test_moments_without_gradient_stay_normal_numbers():
+    """The first moment of a weight that no row uses dies away, but not into denormal numbers."""
+    spec = nn.NetworkSpec(n_inputs=2, hidden=(3,), batch_size=1, init_std=0.5, seed=4)
+    x, start = np.tile(np.array([[1, 0]], np.float32), (900, 1)), nn.init_params(spec, 2.0).astype(np.float32)
+    state = nn.TrainState(start, np.full_like(start, 1e-3), np.full_like(start, 1e-3), 0.0)
+    for epoch in range(2):
+        nn.adam_steps(spec, state, x, np.full(900, 3, np.float32), np.random.default_rng(epoch))
+    unused = nn.unflatten(spec, state.m)[0][1]
+    assert (np.abs(unused) >= np.finfo(np.float32).tiny).all() and (np.abs(unused) < 1e-25).all()
